@@ -8,8 +8,23 @@ TEXT_LIMIT = 50
 """Longest text value, in characters, that the declared layer tables hold."""
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
+def _struct(columns: str) -> T.StructType:
+    """A nullable struct from ``"name TYPE, name TYPE"``."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Bronze: typed copies of the six source extracts, in file column order.
