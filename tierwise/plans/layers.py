@@ -17,7 +17,8 @@ class Layers:
     """Bronze, silver and gold DataFrames of one warehouse build.
 
     Bronze tables are read from ``root`` with their declared schemas, unless
-    given in ``bronze``.  Silver and gold tables are derived on first use and
+    given in ``bronze``; silver tables given in ``silver`` (for instance read
+    back from a warehouse) are used instead of being derived.  Silver and gold tables are derived on first use and
     shared afterwards, so the dimensions and the fact of one build carry the
     same surrogate keys.
     """
@@ -29,12 +30,14 @@ class Layers:
         as_of: dt.date = AS_OF,
         loaded_at: dt.datetime = LOADED_AT,
         bronze: dict[str, DataFrame] | None = None,
+        silver: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.loaded_at = loaded_at
         self._bronze = dict(bronze or {})
+        self._silver = dict(silver or {})
 
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:
@@ -46,26 +49,38 @@ class Layers:
     # Silver, by silver table name.
     @cached_property
     def crm_cust_info(self) -> DataFrame:
+        if "crm_cust_info" in self._silver:
+            return self._silver["crm_cust_info"]
         return silver.clean_customers(self.bronze("crm_customer_info"), self.loaded_at)
 
     @cached_property
     def crm_prd_info(self) -> DataFrame:
+        if "crm_prd_info" in self._silver:
+            return self._silver["crm_prd_info"]
         return silver.clean_products(self.bronze("crm_product_info"), self.loaded_at)
 
     @cached_property
     def crm_sales_details(self) -> DataFrame:
+        if "crm_sales_details" in self._silver:
+            return self._silver["crm_sales_details"]
         return silver.clean_sales(self.bronze("crm_sales_details"), self.loaded_at)
 
     @cached_property
     def erp_loc_a101(self) -> DataFrame:
+        if "erp_loc_a101" in self._silver:
+            return self._silver["erp_loc_a101"]
         return silver.clean_locations(self.bronze("erp_customer_location_a101"), self.loaded_at)
 
     @cached_property
     def erp_cust_az12(self) -> DataFrame:
+        if "erp_cust_az12" in self._silver:
+            return self._silver["erp_cust_az12"]
         return silver.clean_demographics(self.bronze("erp_customer_data_az12"), self.as_of, self.loaded_at)
 
     @cached_property
     def erp_px_cat_g1v2(self) -> DataFrame:
+        if "erp_px_cat_g1v2" in self._silver:
+            return self._silver["erp_px_cat_g1v2"]
         return silver.clean_categories(self.bronze("erp_product_categories_g1v2"), self.loaded_at)
 
     def silver(self, name: str) -> DataFrame:
