@@ -16,8 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.session import shared_dir
-
-_MARKER = "_SUCCESS"
+from tierwise.sources import storage
 
 
 class Warehouse:
@@ -33,27 +32,16 @@ class Warehouse:
         tag = uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/")).hex[:12]
         return cls(spark, f"{shared_dir(spark)}/tierwise/{job}/{tag}")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
     def versions(self, layer: str, table: str) -> list[str]:
         """Complete versions of a table, oldest first."""
-        fs, p = self._fs(self.table_dir(layer, table))
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            if status.isDirectory():
-                path = status.getPath()
-                name = path.getName()
-                if name.startswith("v=") and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, _MARKER)):
-                    found.append((name, path.toString()))
-        return [path for _, path in sorted(found)]
+        return [
+            path
+            for name, path in storage.subdirs(self.spark, self.table_dir(layer, table))
+            if name.startswith("v=") and storage.is_complete(self.spark, path)
+        ]
 
     def current(self, layer: str, table: str) -> str | None:
         """Folder of the newest complete version, or None."""
