@@ -19,17 +19,26 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", f"{scratch}/shared")
         .config("spark.sql.warehouse.dir", f"{scratch}/catalog")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(f"{scratch}/shared/checkpoints")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def scratch_dir(spark):
+    """A fresh folder under the session's shared folder."""
+    from tierwise.session import shared_dir
+
+    base = f"{shared_dir(spark)}/test-scratch"
+    os.makedirs(base, exist_ok=True)
+    return tempfile.mkdtemp(dir=base)
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.001")
@@ -42,4 +51,4 @@ def sf01():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")

@@ -18,7 +18,8 @@ from tierwise.operators.joins import bounded_broadcast
 from tierwise.params import AS_OF
 from tierwise.plans.layers import Layers
 
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _month(c: str) -> Column:
@@ -30,7 +31,7 @@ def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     star = Layers(spark, root).star
     return star.groupBy(_month("order_date").alias("order_month")).agg(
         F.count_distinct("order_number").alias("orders"),
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         total("quantity").alias("quantity"),
         total("sales_amount").alias("sales_amount"),
     )
@@ -49,7 +50,7 @@ def sales_rollup_category(spark: SparkSession, root: str) -> DataFrame:
     star = Layers(spark, root).star
     out = star.rollup("category", "subcategory").agg(
         _levels({0: "subcategory", 1: "category", 3: "total"}).alias("grouping_level"),
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         total("sales_amount").alias("sales_amount"),
     )
     return out.select("grouping_level", "category", "subcategory", "lines", "sales_amount")
@@ -60,7 +61,7 @@ def sales_cube_gender_marital(spark: SparkSession, root: str) -> DataFrame:
     star = Layers(spark, root).star
     out = star.cube("new_gen", "marital_status").agg(
         _levels({0: "both", 1: "gender", 2: "marital", 3: "total"}).alias("grouping_level"),
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         total("sales_amount").alias("sales_amount"),
     )
     return out.select("grouping_level", "new_gen", "marital_status", "lines", "sales_amount")
@@ -71,7 +72,7 @@ def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
     star = Layers(spark, root).star
     return star.groupBy("country").agg(
         F.count_distinct("customer_id").alias("customers"),
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         total("sales_amount").alias("sales_amount"),
     )
 
@@ -92,7 +93,7 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     star = Layers(spark, root).star.where(F.col("customer_key").isNotNull())
     return star.groupBy("customer_id").agg(
         F.count_distinct("order_number").alias("orders"),
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         total("sales_amount").alias("sales_amount"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -125,7 +126,7 @@ def sales_by_age_band(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     star = Layers(spark, root).star
     return star.groupBy(age_band(age_in_years(F.col("birthdate"), as_of)).alias("age_band")).agg(
         F.count_distinct("customer_id").alias("customers"),
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         total("sales_amount").alias("sales_amount"),
     )
 
@@ -135,7 +136,7 @@ def shipping_lag_stats(spark: SparkSession, root: str) -> DataFrame:
     sales = Layers(spark, root).crm_sales_details.where(F.col("sls_order_dt").isNotNull())
     lag = F.datediff("sls_ship_dt", "sls_order_dt")
     return sales.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         F.count("sls_ship_dt").alias("shipped_lines"),
         F.avg(lag).alias("avg_ship_days"),
         F.max(lag).alias("max_ship_days"),
@@ -227,13 +228,13 @@ def first_order_cohorts(spark: SparkSession, root: str) -> DataFrame:
     spread over many tasks."""
     star = Layers(spark, root).star.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
     lines = star.select("customer_id", _month("order_date").alias("_m"), "sales_amount")
-    monthly = lines.groupBy("customer_id", "_m").agg(total("sales_amount").alias("_s"), _ROWS.alias("_n"))
+    monthly = lines.groupBy("customer_id", "_m").agg(total("sales_amount").alias("_s"), _rows().alias("_n"))
     first = monthly.groupBy(F.col("customer_id").alias("_c")).agg(F.min("_m").alias("cohort_month"))
     joined = monthly.join(first, monthly["customer_id"] == first["_c"])
     offset = (_month_index(F.col("_m")) - _month_index(F.col("cohort_month"))).alias("month_offset")
     # (customer, month) rows are unique, so counting rows counts customers.
     return joined.groupBy("cohort_month", offset).agg(
-        _ROWS.alias("customers"),
+        _rows().alias("customers"),
         F.sum("_s").alias("sales_amount"),
     )
 
@@ -245,7 +246,7 @@ def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
     first = years.groupBy(F.col("customer_id").alias("_c")).agg(F.min("order_year").alias("_first"))
     joined = years.join(first, years["customer_id"] == first["_c"])
     out = joined.groupBy("order_year").agg(
-        _ROWS.alias("customers"),
+        _rows().alias("customers"),
         F.count_if(F.col("order_year") > F.col("_first")).alias("returning_customers"),
     )
     return out.withColumn("repeat_rate", F.col("returning_customers").cast("double") / F.col("customers"))
@@ -279,7 +280,7 @@ def order_basket_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per sales order: lines, distinct products, quantity, amount and order date."""
     sales = Layers(spark, root).crm_sales_details.where(F.col("sls_ord_num").isNotNull())
     return sales.groupBy("sls_ord_num").agg(
-        _ROWS.alias("lines"),
+        _rows().alias("lines"),
         F.count_distinct("sls_prd_key").alias("products"),
         total("sls_quantity").alias("quantity"),
         total("sls_sales").alias("sales_amount"),

@@ -29,7 +29,8 @@ from tierwise.schemas import (
     TEXT_LIMIT,
 )
 
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -90,7 +91,7 @@ def fact_orphans_all_dims(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unmatched_counts(lines: DataFrame, key: Column, dim_keys: DataFrame) -> DataFrame:
-    counts = lines.groupBy(key.alias("key_value")).agg(_ROWS.alias("lines"))
+    counts = lines.groupBy(key.alias("key_value")).agg(_rows().alias("lines"))
     return counts.join(dim_keys, counts["key_value"] == dim_keys["_dk"], "left_anti")
 
 
@@ -106,7 +107,7 @@ def unmatched_sales_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _orphan_ids(erp: DataFrame, cust: DataFrame) -> DataFrame:
-    counts = erp.groupBy("cid").agg(_ROWS.alias("row_count"))
+    counts = erp.groupBy("cid").agg(_rows().alias("row_count"))
     keys = cust.select(F.col("cst_key").alias("_k")).distinct()
     return counts.join(keys, counts["cid"] == keys["_k"], "left_anti")
 
@@ -127,7 +128,7 @@ def products_without_category(spark: SparkSession, root: str) -> DataFrame:
     """Category ids of product versions missing from the category lookup."""
     b = Layers(spark, root)
     counts = b.crm_prd_info.groupBy("cat_id").agg(
-        _ROWS.alias("versions"), F.count_if(F.col("prd_end_dt").isNull()).alias("current_versions")
+        _rows().alias("versions"), F.count_if(F.col("prd_end_dt").isNull()).alias("current_versions")
     )
     ids = bounded_broadcast(b.erp_px_cat_g1v2.select(F.col("id").alias("_id")).distinct())
     return counts.join(ids, counts["cat_id"] == ids["_id"], "left_anti")
@@ -150,8 +151,8 @@ def join_match_rates(spark: SparkSession, root: str) -> DataFrame:
     ]
     parts = []
     for name, left, lk, right, rk in joins:
-        lcount = left.groupBy(F.col(lk).alias("_k")).agg(_ROWS.alias("_n"))
-        rcount = right.where(F.col(rk).isNotNull()).groupBy(F.col(rk).alias("_rk")).agg(_ROWS.alias("_m"))
+        lcount = left.groupBy(F.col(lk).alias("_k")).agg(_rows().alias("_n"))
+        rcount = right.where(F.col(rk).isNotNull()).groupBy(F.col(rk).alias("_rk")).agg(_rows().alias("_m"))
         j = lcount.join(rcount, lcount["_k"] == rcount["_rk"], "left")
         parts.append(j.agg(
             F.lit(name).alias("join_name"),
@@ -202,7 +203,7 @@ def code_decode_audit(spark: SparkSession, root: str) -> DataFrame:
     b = Layers(spark, root)
     parts = []
     for table, col, rule in DECODED_COLUMNS:
-        counts = b.bronze(table).groupBy(F.col(col).alias("raw_value")).agg(_ROWS.alias("row_count"))
+        counts = b.bronze(table).groupBy(F.col(col).alias("raw_value")).agg(_rows().alias("row_count"))
         parts.append(counts.select(
             F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "raw_value",
             rule(F.col("raw_value")).alias("decoded_value"), "row_count",
@@ -219,7 +220,7 @@ def bronze_null_profile(spark: SparkSession, root: str) -> DataFrame:
         for f in schema.fields:
             keys = (table, f.name)
             c = F.col(f.name)
-            figs.append(Figure(keys, "row_count", _ROWS))
+            figs.append(Figure(keys, "row_count", _rows()))
             figs.append(Figure(keys, "null_values", F.count_if(c.isNull())))
             if f.dataType.typeName() == "string":
                 figs.append(Figure(keys, "blank_values", F.count_if(F.trim(c) == F.lit(""))))
@@ -310,7 +311,7 @@ def distinct_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     Grouping aggregates partially on the map side, so a line sent many times
     is counted where it lands before any shuffle."""
     sales = Layers(spark, root).crm_sales_details
-    return sales.groupBy(*SALES_COLUMNS).agg(_ROWS.alias("copies"))
+    return sales.groupBy(*SALES_COLUMNS).agg(_rows().alias("copies"))
 
 
 def customer_version_history(spark: SparkSession, root: str) -> DataFrame:

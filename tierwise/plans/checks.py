@@ -18,7 +18,8 @@ from tierwise.schemas import (
 )
 
 CHECK_KEYS = ["check_name", "table_name", "column_name"]
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def silver_assertions(layers: Layers) -> DataFrame:
@@ -36,17 +37,17 @@ def silver_assertions(layers: Layers) -> DataFrame:
     zero = F.lit(0)
     figures = [
         (layers.bronze("crm_sales_details"), [
-            Figure(parity_sales, "expected", _ROWS),
+            Figure(parity_sales, "expected", _rows()),
             Figure(recon, "expected", total("sls_sales")),
         ]),
         (sales, [
-            Figure(parity_sales, "actual", _ROWS),
+            Figure(parity_sales, "actual", _rows()),
             Figure(nn_sales, "expected", zero),
             Figure(nn_sales, "actual", null_count("sls_ord_num")),
             Figure(recon, "actual", total("sls_sales")),
         ]),
-        (layers.bronze("erp_customer_location_a101"), [Figure(parity_loc, "expected", _ROWS)]),
-        (loc, [Figure(parity_loc, "actual", _ROWS)]),
+        (layers.bronze("erp_customer_location_a101"), [Figure(parity_loc, "expected", _rows())]),
+        (loc, [Figure(parity_loc, "actual", _rows())]),
         (cust, [
             Figure(nn_cust, "expected", zero),
             Figure(nn_cust, "actual", null_count("cst_id")),
@@ -75,8 +76,8 @@ def row_parity_report(layers: Layers) -> DataFrame:
     figures = []
     for bronze_name, silver_name in SILVER_OF.items():
         keys = (bronze_name,)
-        figures.append((layers.bronze(bronze_name), [Figure(keys, "bronze_rows", _ROWS)]))
-        figures.append((layers.silver(silver_name), [Figure(keys, "silver_rows", _ROWS)]))
+        figures.append((layers.bronze(bronze_name), [Figure(keys, "bronze_rows", _rows())]))
+        figures.append((layers.silver(silver_name), [Figure(keys, "silver_rows", _rows())]))
     report = measure_report(figures, ["table_name"], ["bronze_rows", "silver_rows"])
     return report.withColumn("passed", equal_or_false("bronze_rows", "silver_rows"))
 
