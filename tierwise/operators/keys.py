@@ -29,6 +29,26 @@ def _order_cols(df: DataFrame, order_by: Sequence[Column | str], tie_break_all:
     return orders
 
 
+def range_positions(df: DataFrame, orders: list[Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``orders``, with column ``_tw_row``
+    holding (partition index << 33) + position within the partition.
+
+    The result is checkpointed to the shared folder, so the sampled range
+    bounds and the positions are fixed once and survive lost executors."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted = orders + [F.col(_SALT).asc()]
+    return (
+        df.withColumn(_SALT, F.rand(17))
+        .repartitionByRange(n, *salted)
+        .sortWithinPartitions(*salted)
+        .withColumn(_ROW, F.monotonically_increasing_id())
+        .drop(_SALT)
+        .checkpoint(eager=True)
+    )
+
+
 def surrogate_key(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -51,18 +71,7 @@ def surrogate_key(
     partition, so their broadcast is bounded by the partition count) give each
     partition its offset.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    orders = _order_cols(df, order_by, tie_break_all) + [F.col(_SALT).asc()]
-    ranged = (
-        df.withColumn(_SALT, F.rand(17))
-        .repartitionByRange(n, *orders)
-        .sortWithinPartitions(*orders)
-        .withColumn(_ROW, F.monotonically_increasing_id())
-        .drop(_SALT)
-        .checkpoint(eager=True)
-    )
+    ranged = range_positions(df, _order_cols(df, order_by, tie_break_all), num_partitions)
     part = F.shiftright(F.col(_ROW), _LOCAL_BITS)
     local = F.col(_ROW).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_tw_n"))
