@@ -9,7 +9,7 @@ from tierwise.plans.sql import available
 from tests.compare import assert_matches_reference
 
 MODULES = (warehouse, checks, audits, analytics, jobs)
-INTERMEDIATE = {"landing_lines", "star"}
+INTERMEDIATE = {"landing_lines", "star", "warehouse_row_counts"}
 
 
 def build(name):
