@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tierwise.functions import fold_key
 
-LOOKUP_ROW_LIMIT = 1_000_000
-"""Largest lookup, in rows, that :func:`bounded_broadcast` ships to every task."""
+LOOKUP_ROW_LIMIT = 2_000_000
+"""Largest lookup, in rows, that :func:`bounded_broadcast` ships to every task.
+
+Lookups here are a few narrow columns (a key and a surrogate key or a few
+attributes), so this bounds a broadcast to some tens of megabytes."""
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
@@ -78,17 +81,22 @@ class KeyLookup:
     dim_key: str
     surrogate: str
     fold_keys: bool = False
+    broadcast_rows: int = LOOKUP_ROW_LIMIT
 
 
 def lookup_surrogate_keys(fact: DataFrame, lookups: Sequence[KeyLookup]) -> DataFrame:
     """Swap natural keys for surrogate keys; unmatched facts stay with a NULL key.
 
-    Only the two key columns of each dimension enter the join.
+    Only the two key columns of each dimension enter the join.  A dimension
+    of at most ``broadcast_rows`` rows is broadcast, so the fact is not
+    shuffled for it; a larger one is joined by sort-merge, where adaptive
+    execution splits partitions of hot fact keys.
     """
     out = fact
     for lk in lookups:
         alias = "_tw_nk_" + lk.surrogate
         right = lk.dim.select(F.col(lk.dim_key).alias(alias), F.col(lk.surrogate))
+        right = bounded_broadcast(right, lk.broadcast_rows)
         if lk.fold_keys:
             cond = fold_key(out[lk.fact_key]) == fold_key(right[alias])
         else:

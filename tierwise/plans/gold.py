@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.joins import KeyLookup, Source, bounded_broadcast, enrich_multi_source, enrich_left, lookup_surrogate_keys
+from tierwise.operators.joins import (
+    KeyLookup,
+    Source,
+    bounded_broadcast,
+    enrich_left,
+    enrich_multi_source,
+    lookup_surrogate_keys,
+)
 from tierwise.operators.keys import surrogate_key
 from tierwise.schemas import UNKNOWN
 
@@ -119,3 +126,36 @@ def build_fact_sales(
 def number_fact_lines(fact: DataFrame) -> DataFrame:
     """Dense 64-bit line numbers over the fact in the order of all its columns."""
     return surrogate_key(fact, list(FACT_COLUMNS), "line_no")
+
+
+STAR_PRODUCT_COLUMNS = (
+    "product_key", "product_number", "product_name", "category_id", "category", "subcategory",
+    "maintenance", "product_cost", "product_line", "start_date",
+)
+STAR_CUSTOMER_COLUMNS = (
+    "customer_key", "customer_id", "customer_number", "first_name", "last_name", "country",
+    "marital_status", "new_gen", "birthdate", "create_date",
+)
+
+
+def build_sales_star(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Fact rows (as :func:`build_fact_sales` makes them) widened with the
+    attributes of their product and customer.
+
+    Columns: the fact's, then the product columns without ``product_key``
+    and the customer columns without ``customer_key``.  Each dimension is
+    broadcast when its row count allows (see :func:`bounded_broadcast`);
+    reports that read the star prune the dimension columns they do not use."""
+    prod = bounded_broadcast(dim_products.select(*STAR_PRODUCT_COLUMNS).withColumnRenamed("product_number", "_pn"))
+    cust = bounded_broadcast(dim_customers.select(*STAR_CUSTOMER_COLUMNS).withColumnRenamed("customer_id", "_cid"))
+    out = sales.join(prod, sales["sls_prd_key"] == prod["_pn"], "left")
+    out = out.join(cust, out["sls_cust_id"] == cust["_cid"], "left")
+    fact_cols = [
+        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"), "sls_price",
+    ]
+    product_cols = [F.col("_pn").alias("product_number")] + list(STAR_PRODUCT_COLUMNS[2:])
+    customer_cols = [F.col("_cid").alias("customer_id")] + list(STAR_CUSTOMER_COLUMNS[2:])
+    return out.select(*fact_cols, *product_cols, *customer_cols)

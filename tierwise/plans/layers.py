@@ -104,9 +104,10 @@ class Layers:
 
     @cached_property
     def star(self) -> DataFrame:
-        """Fact rows with their product and customer attributes (one row per fact row)."""
-        prod = self.dim_products.drop("product_id").withColumnRenamed("product_key", "_pk")
-        cust = self.dim_customers.withColumnRenamed("customer_key", "_ck")
-        f = self.fact_sales
-        out = f.join(prod, f["product_key"] == prod["_pk"], "left").drop("_pk")
-        return out.join(cust, out["customer_key"] == cust["_ck"], "left").drop("_ck")
+        """Fact rows with the attributes of the product and the customer their
+        surrogate keys name.
+
+        Each fact row's keys come from one natural-key match, so the
+        attributes are carried through the same two joins that assign the
+        keys instead of joining the fact back to both dimensions."""
+        return gold.build_sales_star(self.crm_sales_details, self.dim_products, self.dim_customers)
