@@ -17,14 +17,21 @@ def int_to_date(c: ColumnOrName, on_invalid: str = "null") -> Column:
     negative numbers give NULL.  A well-formed number that is no calendar date
     (month 13, 30 February) gives NULL, or raises with ``on_invalid="error"``.
     """
-    text = _col(c).cast("string")
+    n = _col(c)
     if on_invalid == "error":
-        parsed = F.to_date(text, "yyyyMMdd")
-    elif on_invalid == "null":
-        parsed = F.try_to_date(text, "yyyyMMdd")
-    else:
+        text = n.cast("string")
+        return F.when(F.length(text) == 8, F.to_date(text, "yyyyMMdd"))
+    if on_invalid != "null":
         raise ValueError(f"on_invalid must be 'null' or 'error', not {on_invalid!r}")
-    return F.when(F.length(text) == 8, parsed)
+    # Eight decimal characters and a valid date: positive 10000000..99999999
+    # (negative numbers of eight characters are never dates).  Decoding by
+    # arithmetic avoids formatting and parsing text for every value.
+    year = F.call_function("div", n, F.lit(10000))
+    month = F.call_function("div", n, F.lit(100)) % 100
+    day = n % 100
+    eight = (n >= 10000000) & (n <= 99999999)
+    first = F.when(eight & (month >= 1) & (month <= 12), F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    return F.when((day >= 1) & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, (day - 1).cast("int")))
 
 
 def null_after(c: ColumnOrName, as_of: dt.date) -> Column:
