@@ -101,3 +101,25 @@ def test_fact_line_numbers_total_order(spark, odd):
 
     rows = number_fact_lines(numbered).collect()
     assert sorted(r.line_no for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_sequenced_matches_windows_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from tierwise.operators.windows import sequenced
+
+    # Key 0 holds a third of the rows; some keys and values are NULL.
+    df = spark.range(0, 9000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") % 97 == 1, F.lit(None))
+        .otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("o"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") * 2).alias("v"),
+    )
+    w = Window.partitionBy("k").orderBy("o")
+    want = df.select("*", F.row_number().over(w).alias("seq"),
+                     F.count(F.lit(1)).over(Window.partitionBy("k")).alias("key_rows"),
+                     F.lead("v").over(w).alias("next_v"), F.lag("v").over(w).alias("prev_v"))
+    expected = sorted((tuple(r) for r in want.collect()), key=repr)
+    for parts, limit in ((4, None), (8, None), (4, 10**9)):
+        got = sequenced(df, ["k"], ["o"], ["v"], ["v"], num_partitions=parts, max_window_rows=limit)
+        assert sorted((tuple(r) for r in got.select(*want.columns).collect()), key=repr) == expected

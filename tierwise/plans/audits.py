@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise import functions as tf
 from tierwise.operators.aggregates import duplicate_keys
 from tierwise.operators.joins import bounded_broadcast
 from tierwise.operators.quality import Figure, measure_report
+from tierwise.operators.windows import sequenced
 from tierwise.plans import gold
 from tierwise.plans.layers import Layers
 from tierwise.plans.silver import clean_customer_columns
@@ -315,35 +316,36 @@ def distinct_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_version_history(spark: SparkSession, root: str) -> DataFrame:
-    """Dated versions of each CRM customer, oldest first, the preferred record current."""
+    """Dated versions of each CRM customer, oldest first, the preferred record current.
+
+    Versions are sequenced per customer without gathering a customer's
+    records in one task (see :func:`~tierwise.operators.windows.sequenced`)."""
     raw = Layers(spark, root).bronze("crm_customer_info")
     distinct = raw.where(F.col("cst_id").isNotNull()).dropDuplicates()
     tie = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-    w = Window.partitionBy("cst_id").orderBy(
-        F.col("cst_create_date").asc_nulls_first(), *[F.col(c).desc_nulls_last() for c in tie]
-    )
-    versions = distinct.withColumns({
-        "version_no": F.row_number().over(w),
-        "_next": F.lead("cst_create_date").over(w),
-        "_last": F.lead(F.lit(1)).over(w).isNull(),
-    })
+    order = [F.col("cst_create_date").asc_nulls_first(), *[F.col(c).desc_nulls_last() for c in tie]]
+    versions = sequenced(distinct, ["cst_id"], order, lead_cols=["cst_create_date"])
     out = clean_customer_columns(versions)
     return out.select(
-        "cst_id", "version_no", "cst_key", "cst_firstname", "cst_lastname",
+        "cst_id", F.col("seq").alias("version_no"), "cst_key", "cst_firstname", "cst_lastname",
         "cst_marital_status", "cst_gndr",
         F.col("cst_create_date").alias("valid_from"),
-        F.date_sub(F.col("_next"), 1).alias("valid_to"),
-        F.col("_last").alias("is_current"),
+        F.date_sub(F.col("next_cst_create_date"), 1).alias("valid_to"),
+        (F.col("seq") == F.col("key_rows")).alias("is_current"),
     )
 
 
 def product_cost_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each product version after the first, with its cost change."""
     raw = Layers(spark, root).bronze("crm_product_info")
-    w = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(), "prd_id")
-    cost = F.coalesce(F.col("prd_cost"), F.lit(0))
-    out = raw.select(
-        "prd_id", F.col("prd_key").alias("full_key"), F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        cost.alias("prd_cost"), F.lag(cost).over(w).alias("prev_cost"),
+    costed = raw.select(
+        "prd_id", F.col("prd_key").alias("full_key"), "prd_start_dt",
+        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+    )
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc()]
+    versions = sequenced(costed, ["full_key"], order, lag_cols=["prd_cost"])
+    return versions.where(F.col("seq") > 1).select(
+        "prd_id", "full_key", F.col("prd_start_dt").cast("date").alias("prd_start_dt"), "prd_cost",
+        F.col("prev_prd_cost").alias("prev_cost"),
+        (F.col("prd_cost") - F.col("prev_prd_cost")).alias("cost_change"),
     )
-    return out.where(F.col("prev_cost").isNotNull()).withColumn("cost_change", F.col("prd_cost") - F.col("prev_cost"))
