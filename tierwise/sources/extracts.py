@@ -17,7 +17,7 @@ are joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,11 @@ def _field(i: int) -> Column:
     return F.get(F.col("_fields"), i)
 
 
-def _fits(table: str) -> Column:
+def _fits(table: str | T.StructType) -> Column:
     """True when every field of a line of ``table`` converts (empty fields are NULL)."""
+    schema = BRONZE[table] if isinstance(table, str) else table
     ok = F.lit(True)
-    for i, f in enumerate(BRONZE[table].fields):
+    for i, f in enumerate(schema.fields):
         raw = _field(i)
         if not isinstance(f.dataType, T.StringType):
             ok = ok & ((raw == F.lit("")) | _typed(raw, f.dataType).isNotNull())
@@ -131,3 +132,69 @@ def accepted_rows(classified: DataFrame, table: str, budget: int = ERROR_BUDGET,
     cols = [_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(BRONZE[table].fields)]
     position = [F.col("path"), F.col("line_no")] if keep_position else []
     return kept.select(*position, *cols)
+
+
+def read_landing_files(spark, paths: str | list[str]) -> DataFrame:
+    """Landing text files as rows ``(path, line_no, line)``.
+
+    Lines split at ``\\n`` only, so a carriage return before it stays part of
+    the line, as in the landing tables.  Files are read in splits like any
+    text source; each line's number is its position within its split plus
+    the line count of the file's earlier splits.  The lines are written to
+    the shared folder first, which pins those positions, and the per-split
+    counts (one row per split) are small enough to broadcast.
+    """
+    from tierwise.operators.joins import bounded_broadcast
+    from tierwise.sources.warehouse import scratch_table
+
+    raw = (
+        spark.read.option("lineSep", "\n").text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+    )
+    pinned = scratch_table(raw, "landing-lines")
+    splits = pinned.groupBy("path", "_start").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        F.col("path").alias("_p"), F.col("_start").alias("_s"), "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    splits = bounded_broadcast(splits)
+    joined = pinned.join(splits, (pinned["path"] == splits["_p"]) & (pinned["_start"] == splits["_s"]))
+    line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
+    return joined.select("path", line_no.alias("line_no"), "line")
+
+
+def classify_for_schema(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Like :func:`classify_lines`, with every line bound to one given schema."""
+    text = _text(F.col("line"))
+    out = lines.select("path", "line_no", "line", text.alias("_text"))
+    out = out.withColumn("is_data", (F.col("line_no") > 1) & (F.col("_text") != F.lit("")))
+    out = out.withColumn("_fields", F.when(F.col("is_data"), F.split(F.col("_text"), ",", -1)))
+    reason = (
+        F.when(~F.col("is_data"), F.lit(None).cast("string"))
+        .when(F.size("_fields") != len(schema.fields), F.lit(FIELD_COUNT))
+        .when(~_fits(schema), F.lit(BAD_VALUE))
+    )
+    return out.withColumn("reason", reason).drop("_text")
+
+
+def typed_rows(classified: DataFrame, schema: T.StructType, budget: int = ERROR_BUDGET) -> DataFrame:
+    """Typed rows of the accepted lines of files within the error budget."""
+    mine = classified.where(F.col("is_data") & F.col("reason").isNull())
+    refused = refused_files(classified, budget)
+    kept = mine.join(refused, mine["path"] == refused["_refused"], "left_anti")
+    return kept.select(*[_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+
+
+def csv_ingest(spark, path: str | list[str], schema: T.StructType, max_errors: int = 0) -> DataFrame:
+    """Load comma-separated files by position into ``schema``.
+
+    Line 1 of each file is a header.  Quotes are data, spaces are kept and an
+    empty field is NULL.  A file with more than ``max_errors`` rejected lines
+    loads nothing."""
+    return typed_rows(classify_for_schema(read_landing_files(spark, path), schema), schema, max_errors)

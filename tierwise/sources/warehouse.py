@@ -73,3 +73,26 @@ class Warehouse:
         df = self.read(layer, table)
         df.createOrReplaceTempView(name or table)
         return df
+
+
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, with the rows on storage that survives
+    lost executors; the folder is left for the operator to clear."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/scratch/{purpose}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def full_refresh(wh: Warehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
+    """Replace a table's contents with ``df`` (creating it if needed) and return
+    the stored table.  The old contents stay readable until the new version
+    is complete."""
+    return wh.spark.read.parquet(wh.write(df, layer, table))
+
+
+def table_scan(wh: Warehouse, layer: str, table: str) -> DataFrame:
+    """Read a stored layer table (its newest complete version)."""
+    return wh.read(layer, table)
