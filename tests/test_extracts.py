@@ -71,3 +71,30 @@ def test_stems(spark):
 
     got = [r.t for r in df.select(extracts.source_table(F.col("path")).alias("t")).collect()]
     assert got == ["erp_product_categories_g1v2", "erp_customer_data_az12", "crm_customer_info", None]
+
+
+def test_csv_files_numbered_across_splits(spark, scratch_dir):
+    import os
+
+    from tierwise.schemas import BRONZE
+
+    # Made-up location extracts: CRLF endings, blank lines, a quoted field, bad lines.
+    good = [f"CU-{i:04d},DE\r" for i in range(300)]
+    first = ["CID,CNTRY\r"] + good[:150] + ["", "CU-9,\"Spain, north\"\r"] + good[150:]
+    second = ["CID,CNTRY"] + ["x"] * 11 + ["CU-1,US"]
+    for name, rows in (("LOC_A101_000001.csv", first), ("LOC_A101_000002.csv", second)):
+        with open(os.path.join(scratch_dir, name), "w", newline="") as f:
+            f.write("\n".join(rows) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        lines = extracts.read_landing_files(spark, f"{scratch_dir}/*.csv")
+        got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+        rows = extracts.csv_ingest(spark, f"{scratch_dir}/*.csv", BRONZE["erp_customer_location_a101"], max_errors=10)
+        loaded = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("LOC_A101_000001.csv", i + 1): line for i, line in enumerate(first)}
+    want.update({("LOC_A101_000002.csv", i + 1): line for i, line in enumerate(second)})
+    assert got == want
+    assert len(loaded) == 300 and {r.cntry for r in loaded} == {"DE"}
