@@ -53,11 +53,14 @@ def ingest_extracts(lines: DataFrame, wh: Warehouse, budget: int = ERROR_BUDGET)
     Returns the written folder of each table.  The classified lines are kept
     on local disk for the seven writes that read them."""
     classified = extracts.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
+    refused = extracts.refused_files(classified, budget).persist()
     try:
         written = {"rejected_lines": wh.write(extracts.rejected_lines(classified), "quarantine", "rejected_lines")}
         for table in BRONZE:
-            written[table] = wh.write(extracts.accepted_rows(classified, table, budget), "bronze", table)
+            rows = extracts.accepted_rows(classified, table, budget, refused=refused)
+            written[table] = wh.write(rows, "bronze", table)
     finally:
+        refused.unpersist()
         classified.unpersist()
     return written
 

@@ -124,10 +124,19 @@ def refused_files(classified: DataFrame, budget: int = ERROR_BUDGET) -> DataFram
     )
 
 
-def accepted_rows(classified: DataFrame, table: str, budget: int = ERROR_BUDGET, keep_position: bool = False) -> DataFrame:
-    """Typed bronze rows of ``table`` from its accepted lines in files that are not refused."""
+def accepted_rows(
+    classified: DataFrame,
+    table: str,
+    budget: int = ERROR_BUDGET,
+    keep_position: bool = False,
+    refused: DataFrame | None = None,
+) -> DataFrame:
+    """Typed bronze rows of ``table`` from its accepted lines in files that are
+    not refused.  ``refused`` may pass in :func:`refused_files` computed once
+    for several tables."""
     mine = classified.where((F.col("table_name") == table) & F.col("is_data") & F.col("reason").isNull())
-    refused = refused_files(classified.where(F.col("table_name") == table), budget)
+    if refused is None:
+        refused = refused_files(classified.where(F.col("table_name") == table), budget)
     kept = mine.join(refused, mine["path"] == refused["_refused"], "left_anti")
     cols = [_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(BRONZE[table].fields)]
     position = [F.col("path"), F.col("line_no")] if keep_position else []
