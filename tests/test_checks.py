@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tierwise.operators import quality
 from tierwise.plans.checks import silver_assertions
 from tierwise.plans.layers import Layers

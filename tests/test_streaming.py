@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tierwise.schemas import BRONZE, EXTRACT_LINES
 from tierwise.streaming import jobs
 from tierwise.streaming.sinks import read_batches, write_attempt
@@ -99,10 +97,12 @@ def test_customer_merge_independent_of_batching(spark, scratch_dir, odd):
 
     raw = Layers(spark, odd).bronze("crm_customer_info")
     want = sorted_rows(Layers(spark, odd).crm_cust_info.collect())
-    for parts in (1, 4):
+    for parts, compact in ((1, 20), (4, 20), (5, 2)):
         landing = f"{scratch_dir}/landing{parts}"
         raw.repartition(parts).write.parquet(landing)
         stream = spark.readStream.schema(BRONZE["crm_customer_info"]).option("maxFilesPerTrigger", 1).parquet(landing)
         out = f"{scratch_dir}/merge{parts}"
-        run(jobs.start_customer_merge(stream, out, f"{scratch_dir}/ck{parts}", available_now=True))
+        run(jobs.start_customer_merge(stream, out, f"{scratch_dir}/ck{parts}", available_now=True,
+                                      compact_every=compact))
         assert sorted_rows(jobs.read_customer_merge(spark, out).collect()) == want
+    assert jobs.committed_batches(spark, f"{scratch_dir}/merge5/base")

@@ -9,7 +9,6 @@ from tierwise.operators.aggregates import total
 from tierwise.operators.quality import Figure, equal_or_false, measure_report, null_count, outside_domain, raise_on_failure
 from tierwise.plans.layers import Layers
 from tierwise.schemas import (
-    BRONZE,
     GENDER_DOMAIN,
     MAINTENANCE_DOMAIN,
     MARITAL_STATUS_DOMAIN,
@@ -140,7 +139,3 @@ def check_sum_reconciles(spark: SparkSession, root: str) -> DataFrame:
     report = measure_report(figures, ["measure"], ["bronze_total", "silver_total"])
     return report.withColumn("passed", equal_or_false("bronze_total", "silver_total"))
 
-
-def bronze_columns(name: str) -> list[tuple[str, bool]]:
-    """(column, is_text) for each column of a bronze table."""
-    return [(f.name, f.dataType.typeName() == "string") for f in BRONZE[name].fields]

@@ -8,7 +8,6 @@ function takes a Spark session and the folder of bronze tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwise.operators import aggregates, cleanse, joins, keys, windows
 from tierwise.params import AS_OF, LOADED_AT
@@ -20,7 +19,6 @@ from tierwise.schemas import (
     COUNTRY_CODES,
     CRM_GENDER_CODES,
     MARITAL_STATUS_CODES,
-    SILVER,
 )
 from tierwise.sources import tables
 from tierwise.sources import warehouse as storage

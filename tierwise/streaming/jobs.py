@@ -23,7 +23,7 @@ from tierwise.params import ERROR_BUDGET, LOADED_AT
 from tierwise.plans.silver import clean_customers, clean_sales_columns, customer_preference
 from tierwise.schemas import BRONZE, SILVER
 from tierwise.sources import extracts, storage
-from tierwise.streaming.sinks import read_batches, read_latest_batch, write_attempt
+from tierwise.streaming.sinks import committed_batches, read_batches, read_latest_batch, write_attempt
 
 SALES = "crm_sales_details"
 SALES_COLUMNS = BRONZE[SALES].names
@@ -152,23 +152,43 @@ def start_incremental_silver_sales(
 CUSTOMER_RECORDS = BRONZE["crm_customer_info"]
 
 
-def start_customer_merge(customers: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+COMPACT_EVERY = 20
+"""Micro-batches between compactions of the customer merge table."""
+
+
+def preferred_customer_records(spark: SparkSession, out: str) -> DataFrame:
+    """The preferred bronze record per customer id stored so far: the newest
+    compacted base plus every batch committed after it."""
+    bases = committed_batches(spark, f"{out}/base")
+    after = max(bases) if bases else -1
+    parts = read_batches(spark, out, CUSTOMER_RECORDS, after=after)
+    if bases:
+        parts = spark.read.schema(CUSTOMER_RECORDS).parquet(bases[after]).unionByName(parts)
+    return latest_per_key(parts, ["cst_id"], customer_preference())
+
+
+def start_customer_merge(
+    customers: DataFrame, out: str, checkpoint: str, available_now: bool = False, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Upsert arriving CRM customer records by id, keeping each customer's
     preferred record.
 
-    Each micro-batch stores the preferred record per id among its own rows.
-    Choosing the preferred record is associative, commutative and idempotent,
-    so the table (:func:`read_customer_merge`) is the preferred record per id
-    over all stored batches: independent of batch sizes and order, and
-    unchanged by a replayed batch."""
+    Each micro-batch stores the preferred record per id among its own rows;
+    every ``compact_every`` batches the preferred records so far are written
+    as a new base, so reading never has to merge more than that many
+    batches.  Choosing the preferred record is associative, commutative and
+    idempotent, so the table (:func:`read_customer_merge`) is independent of
+    batch sizes and order, and unchanged by a replayed batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("cst_id").isNotNull())
         write_attempt(latest_per_key(rows, ["cst_id"], customer_preference()), out, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_attempt(preferred_customer_records(batch.sparkSession, out), f"{out}/base", batch_id)
 
     return _writer(customers, checkpoint, available_now).foreachBatch(merge).start()
 
 
 def read_customer_merge(spark: SparkSession, out: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
     """The current-customer table: one cleaned, preferred record per id."""
-    return clean_customers(read_batches(spark, out, CUSTOMER_RECORDS), loaded_at)
+    return clean_customers(preferred_customer_records(spark, out), loaded_at)
