@@ -349,3 +349,18 @@ def product_cost_changes(spark: SparkSession, root: str) -> DataFrame:
         F.col("prev_prd_cost").alias("prev_cost"),
         (F.col("prd_cost") - F.col("prev_prd_cost")).alias("cost_change"),
     )
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected landing lines per file and reason, with the file's table and
+    whether the file was refused, to plan fixes at the source."""
+    from tierwise.plans.jobs import read_extract_lines
+    from tierwise.sources import extracts
+
+    classified = extracts.classify_lines(read_extract_lines(spark, root))
+    rejected = classified.where(F.col("reason").isNotNull()).groupBy("path", "table_name", "reason").agg(
+        _rows().alias("lines"), F.min("line_no").alias("first_line_no")
+    )
+    files = extracts.file_report(classified).select(F.col("path").alias("_p"), "failed")
+    out = rejected.join(files, rejected["path"] == files["_p"]).drop("_p")
+    return out.select("path", "table_name", "reason", "lines", "first_line_no", F.col("failed").alias("file_refused"))

@@ -159,3 +159,25 @@ def build_sales_star(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     product_cols = [F.col("_pn").alias("product_number")] + list(STAR_PRODUCT_COLUMNS[2:])
     customer_cols = [F.col("_cid").alias("customer_id")] + list(STAR_CUSTOMER_COLUMNS[2:])
     return out.select(*fact_cols, *product_cols, *customer_cols)
+
+
+CUSTOMER_HISTORY_KEY_ORDER = ("customer_id", "version_no", "country", "new_gen", "birthdate")
+
+
+def build_customer_history(versions: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
+    """Customer versions joined to ERP demographics and location like the
+    customer dimension, keyed 1..N by customer, version, country, gender and
+    birth date."""
+    joined = enrich_multi_source(versions, [
+        Source(demo, "cst_key", "cid", ["bdate", "gen"]),
+        Source(loc, "cst_key", "cid", ["cntry"]),
+    ])
+    rows = joined.select(
+        F.col("cst_id").alias("customer_id"), "version_no",
+        F.col("cst_key").alias("customer_number"),
+        F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"),
+        F.col("cntry").alias("country"), F.col("cst_marital_status").alias("marital_status"),
+        resolved_gender().alias("new_gen"), F.col("bdate").alias("birthdate"),
+        "valid_from", "valid_to", "is_current",
+    )
+    return surrogate_key(rows, CUSTOMER_HISTORY_KEY_ORDER, "customer_key")

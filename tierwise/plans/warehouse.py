@@ -79,3 +79,13 @@ def product_version_dimension(spark: SparkSession, root: str) -> DataFrame:
 def fact_line_numbers(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact with dense 64-bit line numbers in a total order."""
     return gold.number_fact_lines(Layers(spark, root).fact_sales)
+
+
+def customer_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated customer dimension: every version of each CRM customer with its
+    validity range, ERP demographics and location, and a dense key."""
+    from tierwise.plans.audits import customer_version_history
+
+    b = Layers(spark, root)
+    versions = customer_version_history(spark, root)
+    return gold.build_customer_history(versions, b.erp_cust_az12, b.erp_loc_a101)
