@@ -13,6 +13,12 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # A long-running build submits thousands of small jobs; keep the driver's
+    # in-memory job and query history bounded.
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
+    "spark.ui.retainedTasks": "5000",
+    "spark.sql.ui.retainedExecutions": "50",
 }
 
 _LOCAL_DIRS: dict[str, str] = {}
