@@ -44,3 +44,25 @@ def test_surrogate_key_spreads_rows_over_partitions(spark):
     assert len(parts) > 1
     # Seven distinct values, yet the salt lets runs of equal rows straddle partitions.
     assert max(r["count"] for r in parts) < 5000 / 7 * 2
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from pyspark.sql import functions as F
+
+    from tierwise.operators.joins import bounded_broadcast
+
+    df = spark.range(1000).select("id", F.lpad(F.col("id").cast("string"), 100, "x").alias("s"))
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(bounded_broadcast(df))
+    assert not hinted(bounded_broadcast(df, max_bytes=50_000))
+    assert not hinted(bounded_broadcast(df, max_rows=999))
+    assert hinted(bounded_broadcast(df, max_rows=1000, max_bytes=108_000))
+
+
+def test_fact_does_not_shuffle_sales_for_small_dimensions(spark, odd):
+    text = plan(Layers(spark, odd).fact_sales)
+    assert text.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in text

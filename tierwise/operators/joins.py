@@ -11,20 +11,39 @@ from pyspark.sql import functions as F
 from tierwise.functions import fold_key
 
 LOOKUP_ROW_LIMIT = 2_000_000
-"""Largest lookup, in rows, that :func:`bounded_broadcast` ships to every task.
+"""Most rows :func:`bounded_broadcast` ships to every task."""
 
-Lookups here are a few narrow columns (a key and a surrogate key or a few
-attributes), so this bounds a broadcast to some tens of megabytes."""
+LOOKUP_BYTE_LIMIT = 128 * 1024 * 1024
+"""Most data bytes :func:`bounded_broadcast` ships to every task."""
 
+_FIXED_WIDTH = {
+    "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4,
+    "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8,
+}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to
-    the planner, which shuffles it (and adaptive execution may still broadcast
-    it once the runtime size is known).
+def _data_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: UTF-8 length of text, fixed width otherwise."""
+    size = F.lit(0)
+    for f in df.schema.fields:
+        name = f.dataType.typeName()
+        if name == "string":
+            size = size + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        else:
+            size = size + F.lit(_FIXED_WIDTH.get(name, 16))
+    return size
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT, max_bytes: int = LOOKUP_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows and
+    ``max_bytes`` bytes of data.
+
+    One pass over at most ``max_rows + 1`` rows measures both.  A larger side
+    is left to the planner, which shuffles it (and adaptive execution may
+    still broadcast it once the runtime size is known).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_data_bytes(df)).alias("b")).first()
+    if probe.n <= max_rows and (probe.b or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 
