@@ -123,3 +123,18 @@ def test_sequenced_matches_windows_with_a_hot_key(spark):
     for parts, limit in ((4, None), (8, None), (4, 10**9)):
         got = sequenced(df, ["k"], ["o"], ["v"], ["v"], num_partitions=parts, max_window_rows=limit)
         assert sorted((tuple(r) for r in got.select(*want.columns).collect()), key=repr) == expected
+
+
+def test_enrich_left_splits_hot_lookup_keys(spark):
+    from tierwise.operators.joins import enrich_left
+
+    # Lookup key "K0" holds most lookup rows; some left keys match nothing or are NULL.
+    left = spark.createDataFrame([(f"K{i}", i) for i in range(20)] + [(None, 99), ("K0", 100)], "k string, v int")
+    right = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2000, F.lit("K0")).otherwise(F.concat(F.lit("K"), (F.col("id") % 10).cast("string"))).alias("k"),
+        F.col("id").alias("w"))
+    plain = enrich_left(left, right, "k", "k", ["w"])
+    split = enrich_left(left, right, "k", "k", ["w"], hot_key_rows=500)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    folded = enrich_left(left, right.withColumn("k", F.lower("k")), "k", "k", ["w"], fold_keys=True, hot_key_rows=500)
+    assert folded.count() == plain.count()

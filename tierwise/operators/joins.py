@@ -52,6 +52,10 @@ def _key(c: Column, fold: bool) -> Column:
     return fold_key(c) if fold else c
 
 
+HOT_KEY_ROWS = 1_000_000
+"""Right-side rows per key above which :func:`enrich_left` joins that key apart."""
+
+
 def enrich_left(
     df: DataFrame,
     lookup: DataFrame,
@@ -59,20 +63,51 @@ def enrich_left(
     right_on: str,
     cols: Sequence[str] | None = None,
     fold_keys: bool = False,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Add lookup attributes to every row; unmatched rows get NULL.
 
     Each matching lookup row adds a row, so duplicate lookup keys multiply
     rows.  With ``fold_keys`` the keys compare ignoring ASCII case and
     trailing spaces.
+
+    With ``hot_key_rows``, lookup keys holding more rows than that are found
+    with one partial aggregation and joined apart: their few left rows are
+    broadcast to the tasks holding the lookup rows, so one key's rows are
+    spread over many tasks (adaptive execution can only split the left side
+    of a left outer join).  Other keys join as usual.
     """
     cols = list(cols) if cols is not None else [c for c in lookup.columns if c != right_on]
     alias = "_tw_r_" + right_on
     right = lookup.select(F.col(right_on).alias(alias), *cols)
+    if hot_key_rows is not None:
+        split = _split_hot_keys(df, right, left_on, alias, fold_keys, hot_key_rows)
+        if split is not None:
+            return split
     cond = _key(df[left_on], fold_keys) == _key(right[alias], fold_keys)
     return df.join(right, cond, "left").drop(alias)
 
 
+def _split_hot_keys(df, right, left_on, alias, fold_keys, limit) -> DataFrame | None:
+    hk = "_tw_hot_key"
+    counts = right.groupBy(_key(F.col(alias), fold_keys).alias(hk)).count()
+    hot = counts.where(F.col(hk).isNotNull() & (F.col("count") > limit)).select(hk)
+    if hot.isEmpty():
+        return None
+    hot = bounded_broadcast(hot)
+    lkey, rkey = _key(F.col(left_on), fold_keys), _key(F.col(alias), fold_keys)
+    left_hot = df.join(hot, lkey == F.col(hk), "left_semi")
+    left_cold = df.join(hot, lkey == F.col(hk), "left_anti")
+    right_hot = right.join(hot, rkey == F.col(hk), "left_semi")
+    right_cold = right.join(hot, rkey == F.col(hk), "left_anti")
+    cold = left_cold.join(right_cold, _key(left_cold[left_on], fold_keys) == _key(right_cold[alias], fold_keys), "left")
+    # Every hot key has lookup rows, so the inner join loses no left row.
+    warm = bounded_broadcast(left_hot)
+    hot_rows = right_hot.join(warm, _key(right_hot[alias], fold_keys) == _key(warm[left_on], fold_keys), "inner")
+    out_cols = df.columns + [c for c in right.columns if c != alias]
+    return cold.select(*out_cols).unionByName(hot_rows.select(*out_cols))
+
+
 @dataclass(frozen=True)
 class Source:
     """One system's records to merge onto a master table by key."""
@@ -83,11 +118,14 @@ class Source:
     cols: Sequence[str]
 
 
-def enrich_multi_source(master: DataFrame, sources: Sequence[Source], fold_keys: bool = False) -> DataFrame:
-    """Merge several systems' records onto a master table with chained left joins."""
+def enrich_multi_source(
+    master: DataFrame, sources: Sequence[Source], fold_keys: bool = False, hot_key_rows: int | None = HOT_KEY_ROWS
+) -> DataFrame:
+    """Merge several systems' records onto a master table with chained left
+    joins; lookup keys above ``hot_key_rows`` rows are joined apart."""
     out = master
     for s in sources:
-        out = enrich_left(out, s.df, s.left_on, s.right_on, s.cols, fold_keys)
+        out = enrich_left(out, s.df, s.left_on, s.right_on, s.cols, fold_keys, hot_key_rows)
     return out
 
 
