@@ -101,3 +101,15 @@ def test_trim_keeps_tabs_and_fold_key(spark):
     assert df.select(tf.trim_spaces("s")).first()[0] == "a\t"
     df = spark.createDataFrame([("cu01  ",), ("éa",)], "s string")
     assert [r[0] for r in df.select(tf.fold_key("s")).collect()] == ["CU01", "éA"]
+
+
+def test_load_stamp_ignores_session_time_zone(spark):
+    from tierwise.operators.cleanse import audit_stamp
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = audit_stamp(spark.range(1), dt.datetime(2025, 1, 1)).first().dwh_create_date
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == dt.datetime(2025, 1, 1)

@@ -118,5 +118,5 @@ def repair_unit_price(df: DataFrame, amount: str, qty: str, price: str) -> DataF
 
 
 def audit_stamp(df: DataFrame, loaded_at: dt.datetime, col: str = "dwh_create_date") -> DataFrame:
-    """Add the load time to every row."""
-    return df.withColumn(col, F.lit(loaded_at).cast("timestamp_ntz"))
+    """Add the load time to every row, as a wall-clock time (no time zone)."""
+    return df.withColumn(col, F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
