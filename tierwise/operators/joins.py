@@ -38,11 +38,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT, max_bytes
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows and
     ``max_bytes`` bytes of data.
 
-    One pass over at most ``max_rows + 1`` rows measures both.  A larger side
-    is left to the planner, which shuffles it (and adaptive execution may
-    still broadcast it once the runtime size is known).
+    One partially aggregated pass measures both, so only two numbers reach
+    the driver.  A larger side is left to the planner, which shuffles it (and
+    adaptive execution may still broadcast it once the runtime size is known).
     """
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_data_bytes(df)).alias("b")).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_data_bytes(df)).alias("b")).first()
     if probe.n <= max_rows and (probe.b or 0) <= max_bytes:
         return F.broadcast(df)
     return df
@@ -71,8 +71,10 @@ def enrich_left(
     rows.  With ``fold_keys`` the keys compare ignoring ASCII case and
     trailing spaces.
 
-    With ``hot_key_rows``, lookup keys holding more rows than that are found
-    with one partial aggregation and joined apart: their few left rows are
+    With ``hot_key_rows``, a lookup within the broadcast bound is broadcast
+    (a hot key then costs each probing task only its own matches).  In a
+    larger lookup, keys holding more than ``hot_key_rows`` rows are found with
+    one partial aggregation and joined apart: their few left rows are
     broadcast to the tasks holding the lookup rows, so one key's rows are
     spread over many tasks (adaptive execution can only split the left side
     of a left outer join).  Other keys join as usual.
@@ -81,9 +83,13 @@ def enrich_left(
     alias = "_tw_r_" + right_on
     right = lookup.select(F.col(right_on).alias(alias), *cols)
     if hot_key_rows is not None:
-        split = _split_hot_keys(df, right, left_on, alias, fold_keys, hot_key_rows)
-        if split is not None:
-            return split
+        shipped = bounded_broadcast(right)
+        if shipped is not right:
+            right = shipped
+        else:
+            split = _split_hot_keys(df, right, left_on, alias, fold_keys, hot_key_rows)
+            if split is not None:
+                return split
     cond = _key(df[left_on], fold_keys) == _key(right[alias], fold_keys)
     return df.join(right, cond, "left").drop(alias)
 
