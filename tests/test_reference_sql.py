@@ -15,7 +15,7 @@ INTERMEDIATE = {"landing_lines", "star", "warehouse_row_counts"}
 def build(name):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == module.__name__:
             return fn
     raise LookupError(name)
 
