@@ -32,8 +32,8 @@ to white space after it, so a word splits alone as it does in its text."""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _NONE = np.int32(2**31 - 1)
-_CACHED_WORDS = 400_000
-_CHUNK_CHARS = 2_000_000
+_CACHED_WORDS = 150_000
+_CHUNK_CHARS = 1_000_000
 _WIDEST_ROW = 128
 """Longest piece, in bytes, that goes into a matrix.  Rows of a matrix take one
 round per merge over their whole width, so longer pieces use a heap instead."""
@@ -85,13 +85,16 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pairs = PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.words = re.compile(WORD).findall
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.cache: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def pairs(self) -> PairTable:
+        return PairTable(self.ranks)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         out, chunk, chars = [], [], 0
