@@ -12,8 +12,10 @@ the volume near the text's own:
   strings choose equal pieces, so strings whose piece is unique are unique.
 * Neighbouring strings with the same piece form a run.  One sort by (rank of the
   piece, rank of the run's whole text, document, start) settles most of them: a
-  run whose text was met before is repeated as a whole.  Only runs that share
-  the piece but not the text go on to pairs of half-length ranks per position.
+  run whose text was met before is repeated as a whole.  Runs that share the
+  piece but not the text are cut into runs of eight strings, whose common bytes
+  are the next piece, and sorted again.  What is open then goes on to pairs of
+  half-length ranks per position.
 
 Strings are judged on the input; overlapping ones count; none crosses documents.
 Null text is the empty text.
@@ -33,6 +35,7 @@ from tierwise.llm.fingerprints import Fingerprints, mix
 from tierwise.session import shared_dir
 
 LENGTH = 100
+_NARROW = 8
 _CHUNK_BYTES = 2_000_000
 
 
@@ -51,10 +54,11 @@ def runs_of(data: np.ndarray, sizes: np.ndarray, length: int) -> dict[str, np.nd
     """Runs of neighbouring strings that share their smallest piece, over documents laid end to end.
 
     Returns the document's index, the first start in it, how many strings follow
-    the first, and the ranks of the piece and of the run's text."""
+    the first, how far ahead of it the piece is, and the ranks of the piece and of
+    the run's text."""
     piece = length // 4
     if len(data) < length:
-        return {k: np.zeros(0, np.int64) for k in ("doc", "start", "more", "piece", "text")}
+        return {k: np.zeros(0, np.int64) for k in ("doc", "start", "more", "ahead", "piece", "text")}
     prints = Fingerprints(data)
     place_bits = np.uint64(int(len(data)).bit_length())
     ranks = prints.all_of(piece)
@@ -67,8 +71,13 @@ def runs_of(data: np.ndarray, sizes: np.ndarray, length: int) -> dict[str, np.nd
     stop = np.r_[new[1:], len(chosen)] if len(new) else new
     stop = np.minimum(stop, ends[doc[new]] - length + 1)
     at = chosen[new]
-    text = prints.ranges(new, stop - 1 + length) ^ mix((at - new).astype(np.uint64) << np.uint64(32) | (stop - new).astype(np.uint64))
-    return {"doc": doc[new], "start": new - (ends - sizes)[doc[new]], "more": stop - 1 - new, "piece": ranks[at].view(np.int64), "text": text.view(np.int64)}
+    text = _rank_run(prints, new, stop - 1 - new, at - new, length)
+    return {"doc": doc[new], "start": new - (ends - sizes)[doc[new]], "more": stop - 1 - new, "ahead": at - new, "piece": ranks[at].view(np.int64), "text": text}
+
+
+def _rank_run(prints: Fingerprints, start: np.ndarray, more: np.ndarray, ahead: np.ndarray, length: int) -> np.ndarray:
+    """A rank of each run's text and of where the piece lies in it."""
+    return (prints.ranges(start, start + more + length) ^ mix(ahead.astype(np.uint64) << np.uint64(32) | more.astype(np.uint64))).view(np.int64)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -92,13 +101,13 @@ def _find_runs(length: int):
                 found = runs_of(data, sizes, length)
                 yield pa.RecordBatch.from_pydict({
                     "piece": found["piece"], "text": found["text"], "id": ids[found["doc"]],
-                    "start": found["start"].astype(np.int32), "more": found["more"].astype(np.int32),
+                    "start": found["start"].astype(np.int32), "more": found["more"].astype(np.int32), "ahead": found["ahead"].astype(np.int32),
                 })
 
     return run
 
 
-_RUN = "piece long, text long, id long, start int, more int"
+_RUN = "piece long, text long, id long, start int, more int, ahead int"
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +125,31 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several[[0, -1]] = True
         repeated = np.r_[False, (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])]
         keep = repeated | np.repeat(several, last - first + 1)
-        yield batch.select(["id", "start", "more"]).append_column("repeated", pa.array(repeated)).filter(pa.array(keep))
+        yield batch.select(["id", "start", "more", "ahead"]).append_column("repeated", pa.array(repeated)).filter(pa.array(keep))
+
+
+def _narrow(length: int):
+    """Cut the open runs of a document into runs of up to ``_NARROW`` strings, with their common bytes as the piece.
+
+    Cuts are made by the distance to the old piece, so equal strings are cut alike."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "open")), strict=True):
+                prints = Fingerprints(np.frombuffer(text, np.uint8))
+                start, more, ahead = (np.array([r[k] for r in runs], np.int64) for k in ("start", "more", "ahead"))
+                count = ahead // _NARROW - (ahead - more) // _NARROW + 1
+                owner = np.repeat(np.arange(len(runs)), count)
+                step = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+                last = (start + ahead)[owner] - (ahead[owner] // _NARROW - step) * _NARROW
+                first = np.maximum(start[owner], last - _NARROW + 1)
+                more = np.minimum((start + more)[owner], last) - first
+                yield pa.RecordBatch.from_pydict({
+                    "piece": prints.ranges(last, last - _NARROW + 1 + length).view(np.int64), "text": _rank_run(prints, first, more, last - first, length),
+                    "id": np.full(len(owner), i), "start": first.astype(np.int32), "more": more.astype(np.int32), "ahead": (last - first).astype(np.int32),
+                })
+
+    return run
 
 
 def _halves(length: int):
@@ -140,11 +173,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     order = ["piece", "text", "id", "start"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.mapInArrow(_find_runs(length), _RUN).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    settled = runs.mapInArrow(_settle, "id long, start int, more int, repeated boolean").checkpoint()
 
-    a_run = F.struct("start", "more")
-    marks = settled.groupBy("id").agg(
+    def settle(runs: DataFrame) -> DataFrame:
+        ranked = runs.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        return ranked.mapInArrow(_settle, "id long, start int, more int, ahead int, repeated boolean").checkpoint()
+
+    a_run = F.struct("start", "more", "ahead")
+    wide = settle(texts.mapInArrow(_find_runs(length), _RUN))
+    open_ = wide.where(~F.col("repeated")).groupBy("id").agg(F.collect_list(a_run).alias("open"))
+    narrow = settle(texts.join(open_, "id").mapInArrow(_narrow(length), _RUN))
+    marks = wide.where("repeated").union(narrow).groupBy("id").agg(
         F.collect_list(F.when(F.col("repeated"), a_run)).alias("whole"), F.collect_list(F.when(~F.col("repeated"), a_run)).alias("open"))
     marked = texts.join(marks, "id", "left")
     positions = marked.where(F.size("open") > 0).mapInArrow(_halves(length), "rank long, next long, id long, start int")
