@@ -17,6 +17,9 @@ the volume near the text's own:
   are the next piece, and sorted again.  What is open then goes on to pairs of
   half-length ranks per position.
 
+Runs travel as one number each.  A piece that very many texts share is dealt out
+to several tasks; its runs only stay open for longer.
+
 Strings are judged on the input; overlapping ones count; none crosses documents.
 Null text is the empty text.
 """
@@ -36,6 +39,8 @@ from tierwise.session import shared_dir
 
 LENGTH = 100
 _NARROW = 8
+_COMMON = 2_000
+"""Most pieces dealt out to several tasks."""
 _CHUNK_BYTES = 2_000_000
 
 
@@ -94,38 +99,57 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         yield np.array(ids), np.array([len(p) for p in parts]), np.frombuffer(b"".join(parts), np.uint8)
 
 
+def _pack(start: np.ndarray, more: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """A run as one number that sorts by ``start``."""
+    return start << 24 | more << 12 | ahead
+
+
+def _unpack(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return runs >> 24, runs >> 12 & 0xFFF, runs & 0xFFF
+
+
 def _find_runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sizes, data in _chunks(batch):
                 found = runs_of(data, sizes, length)
-                yield pa.RecordBatch.from_pydict({
-                    "piece": found["piece"], "text": found["text"], "id": ids[found["doc"]],
-                    "start": found["start"].astype(np.int32), "more": found["more"].astype(np.int32), "ahead": found["ahead"].astype(np.int32),
-                })
+                runs = _pack(found["start"], found["more"], found["ahead"])
+                yield pa.RecordBatch.from_pydict({"piece": found["piece"], "text": found["text"], "id": ids[found["doc"]], "run": runs})
 
     return run
 
 
-_RUN = "piece long, text long, id long, start int, more int, ahead int"
+_RUN = "piece long, text long, id long, run long"
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(common: list[int]):
     """Settle runs in sorted order: drop those with a unique piece and the first of a piece that always has
     the same text, and mark those whose text was met before as ``repeated``.
 
-    A piece at either end of a batch may have more runs elsewhere; the first runs of its texts stay open."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        piece, text = batch.column("piece").to_numpy(), batch.column("text").to_numpy()
-        first = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
-        last = np.r_[first[1:], len(piece)] - 1
-        several = text[first] != text[last]
-        several[[0, -1]] = True
-        repeated = np.r_[False, (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])]
-        keep = repeated | np.repeat(several, last - first + 1)
-        yield batch.select(["id", "start", "more", "ahead"]).append_column("repeated", pa.array(repeated)).filter(pa.array(keep))
+    A piece at either end of a batch, or in ``common``, may have more runs elsewhere; the first runs of its texts stay open."""
+    shared = np.array(common, np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            piece, text = batch.column("piece").to_numpy(), batch.column("text").to_numpy()
+            first = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
+            last = np.r_[first[1:], len(piece)] - 1
+            several = (text[first] != text[last]) | np.isin(piece[first], shared)
+            several[[0, -1]] = True
+            repeated = np.r_[False, (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])]
+            keep = repeated | np.repeat(several, last - first + 1)
+            yield batch.select(["id", "run"]).append_column("repeated", pa.array(repeated)).filter(pa.array(keep))
+
+    return run
+
+
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The numbers of each list; null is an empty one."""
+    offsets = column.offsets.to_numpy()
+    flat = column.values.to_numpy(zero_copy_only=False)
+    return [flat[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
 def _narrow(length: int):
@@ -135,9 +159,9 @@ def _narrow(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "open")), strict=True):
-                prints = Fingerprints(np.frombuffer(text, np.uint8))
-                start, more, ahead = (np.array([r[k] for r in runs], np.int64) for k in ("start", "more", "ahead"))
+            for i, text, runs in zip(batch.column("id").to_pylist(), batch.column("text"), _lists(batch.column("open")), strict=True):
+                prints = Fingerprints(np.frombuffer(text.as_buffer(), np.uint8))
+                start, more, ahead = _unpack(runs)
                 count = ahead // _NARROW - (ahead - more) // _NARROW + 1
                 owner = np.repeat(np.arange(len(runs)), count)
                 step = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
@@ -146,21 +170,28 @@ def _narrow(length: int):
                 more = np.minimum((start + more)[owner], last) - first
                 yield pa.RecordBatch.from_pydict({
                     "piece": prints.ranges(last, last - _NARROW + 1 + length).view(np.int64), "text": _rank_run(prints, first, more, last - first, length),
-                    "id": np.full(len(owner), i), "start": first.astype(np.int32), "more": more.astype(np.int32), "ahead": (last - first).astype(np.int32),
+                    "id": np.full(len(owner), i), "run": _pack(first, more, last - first),
                 })
 
     return run
 
 
+def _starts(runs: np.ndarray) -> np.ndarray:
+    """Where each string of the runs starts."""
+    start, more, _ = _unpack(runs)
+    count = more + 1
+    return np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
 def _halves(length: int):
     """Both half-length ranks of every position in the open runs of a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "open")), strict=True):
-                half = Fingerprints(np.frombuffer(text, np.uint8)).all_of(length // 2).view(np.int64)
-                starts = np.concatenate([np.arange(r["start"], r["start"] + r["more"] + 1) for r in runs])
-                yield pa.RecordBatch.from_pydict({"rank": half[starts], "next": half[starts + length - length // 2], "id": np.full(len(starts), i), "start": starts.astype(np.int32)})
+            for i, text, runs in zip(batch.column("id").to_pylist(), batch.column("text"), _lists(batch.column("open")), strict=True):
+                prints, starts, half = Fingerprints(np.frombuffer(text.as_buffer(), np.uint8)), _starts(runs), length // 2
+                ranks = [prints.ranges(x, x + half).view(np.int64) for x in (starts, starts + length - half)]
+                yield pa.RecordBatch.from_pydict({"rank": ranks[0], "next": ranks[1], "id": np.full(len(starts), i), "start": starts})
 
     return run
 
@@ -171,21 +202,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     the bytes ``kept`` outside them."""
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    order = ["piece", "text", "id", "start"]
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def settle(runs: DataFrame) -> DataFrame:
-        ranked = runs.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-        return ranked.mapInArrow(_settle, "id long, start int, more int, ahead int, repeated boolean").checkpoint()
-
-    a_run = F.struct("start", "more", "ahead")
-    wide = settle(texts.mapInArrow(_find_runs(length), _RUN))
-    open_ = wide.where(~F.col("repeated")).groupBy("id").agg(F.collect_list(a_run).alias("open"))
-    narrow = settle(texts.join(open_, "id").mapInArrow(_narrow(length), _RUN))
+    find, parts = _find_runs(length), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Pieces that 20 or more of a hundredth of all documents share; where a row goes has no effect on the result.
+    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(100)) == 0).mapInArrow(find, _RUN).groupBy("piece").agg(F.approx_count_distinct("id").alias("n"))
+    common = [r["piece"] for r in some.where(F.col("n") >= 20).orderBy(F.desc("n")).limit(_COMMON).collect()]
+
+    def settle(runs: DataFrame, common: list[int]) -> DataFrame:
+        part = F.when(F.col("piece").isin(common), F.pmod("id", F.lit(parts))) if common else F.lit(None)
+        ranked = runs.repartition(parts, "piece", part).sortWithinPartitions("piece", "text", "id", "run")
+        return ranked.mapInArrow(_settle(common), "id long, run long, repeated boolean").checkpoint()
+
+    wide = settle(texts.mapInArrow(find, _RUN), common)
+    open_ = wide.where(~F.col("repeated")).groupBy("id").agg(F.collect_list("run").alias("open"))
+    narrow = settle(texts.join(open_, "id").mapInArrow(_narrow(length), _RUN), [])
     marks = wide.where("repeated").union(narrow).groupBy("id").agg(
-        F.collect_list(F.when(F.col("repeated"), a_run)).alias("whole"), F.collect_list(F.when(~F.col("repeated"), a_run)).alias("open"))
+        F.collect_list(F.when(F.col("repeated"), F.col("run"))).alias("whole"), F.collect_list(F.when(~F.col("repeated"), F.col("run"))).alias("open"))
     marked = texts.join(marks, "id", "left")
-    positions = marked.where(F.size("open") > 0).mapInArrow(_halves(length), "rank long, next long, id long, start int")
+    positions = marked.where(F.size("open") > 0).mapInArrow(_halves(length), "rank long, next long, id long, start long")
     first = positions.groupBy("rank", "next").agg(F.min(F.struct("id", "start")).alias("first"))
     first = first.select("first.id", "first.start").groupBy("id").agg(F.collect_list("start").alias("first"))
     return marked.join(first, "id", "left").mapInArrow(_spans(length), "id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>")
@@ -197,13 +230,12 @@ def _spans(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, kept, found = [], [], []
-            for text, whole, open_, first in zip(*(batch.column(c).to_pylist() for c in ("text", "whole", "open", "first")), strict=True):
+            marks = (_lists(batch.column(c)) for c in ("whole", "open", "first"))
+            for text, whole, open_, first in zip(batch.column("text").to_pylist(), *marks, strict=True):
                 repeats = np.zeros(len(text) + 1, bool)
-                for r in open_ or []:
-                    repeats[r["start"] : r["start"] + r["more"] + 1] = True
-                repeats[first or []] = False
-                for r in whole or []:
-                    repeats[r["start"] : r["start"] + r["more"] + 1] = True
+                repeats[_starts(open_)] = True
+                repeats[first] = False
+                repeats[_starts(whole)] = True
                 starts = np.flatnonzero(repeats)
                 spans = [(int(s[0]), int(s[-1]) + length) for s in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1) if len(s)]
                 edges = [0, *(x for span in spans for x in span), len(text)]
