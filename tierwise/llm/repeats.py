@@ -202,6 +202,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     the bytes ``kept`` outside them."""
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    # Said here, the filter is the same in inner and outer joins below, which then share one shuffle of the texts.
+    texts = texts.where("id is not null")
     find, parts = _find_runs(length), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Pieces that 20 or more of a hundredth of all documents share; where a row goes has no effect on the result.
     some = texts.where(F.pmod(F.xxhash64("id"), F.lit(100)) == 0).mapInArrow(find, _RUN).groupBy("piece").agg(F.approx_count_distinct("id").alias("n"))
