@@ -205,16 +205,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     # Said here, the filter is the same in inner and outer joins below, which then share one shuffle of the texts.
     texts = texts.where("id is not null")
     find, parts = _find_runs(length), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Pieces that 20 or more of a hundredth of all documents share; where a row goes has no effect on the result.
-    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(100)) == 0).mapInArrow(find, _RUN).groupBy("piece").agg(F.approx_count_distinct("id").alias("n"))
-    common = [r["piece"] for r in some.where(F.col("n") >= 20).orderBy(F.desc("n")).limit(_COMMON).collect()]
+    # Pieces found 50 times or more in a hundredth of all documents; where a run goes has no effect on the result.
+    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(100)) == 0).mapInArrow(find, _RUN).groupBy("piece").count()
+    common = [r["piece"] for r in some.where("count >= 50").orderBy(F.desc("count")).limit(_COMMON).collect()]
 
     def settle(runs: DataFrame, common: list[int]) -> DataFrame:
-        part = F.when(F.col("piece").isin(common), F.pmod("id", F.lit(parts))) if common else F.lit(None)
+        part = F.when(F.col("piece").isin(common), F.pmod(F.xxhash64("id", "run"), F.lit(max(2, parts // 4)))) if common else F.lit(None)
         ranked = runs.repartition(parts, "piece", part).sortWithinPartitions("piece", "text", "id", "run")
-        return ranked.mapInArrow(_settle(common), "id long, run long, repeated boolean").checkpoint()
+        return ranked.mapInArrow(_settle(common), "id long, run long, repeated boolean")
 
-    wide = settle(texts.mapInArrow(find, _RUN), common)
+    wide = settle(texts.mapInArrow(find, _RUN), common).checkpoint()
     open_ = wide.where(~F.col("repeated")).groupBy("id").agg(F.collect_list("run").alias("open"))
     narrow = settle(texts.join(open_, "id").mapInArrow(_narrow(length), _RUN), [])
     marks = wide.where("repeated").union(narrow).groupBy("id").agg(
