@@ -32,8 +32,8 @@ to white space after it, so a word splits alone as it does in its text."""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _NONE = np.int32(2**31 - 1)
-_CACHED_WORDS = 150_000
-_CHUNK_CHARS = 1_000_000
+_CACHED_WORDS = 100_000
+_CHUNK_CHARS = 500_000
 _WIDEST_ROW = 128
 """Longest piece, in bytes, that goes into a matrix.  Rows of a matrix take one
 round per merge over their whole width, so longer pieces use a heap instead."""
@@ -225,6 +225,7 @@ def encode(spark: SparkSession, text: Column, ranks: bytes) -> Column:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
             yield pa.array(tokenizer.encode(batch.to_pylist()), pa.binary())
+        tokenizer.cache.clear()  # the worker may go on to other work
 
     return ids(text)
 

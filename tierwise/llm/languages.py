@@ -31,7 +31,7 @@ MAX_LANGUAGES = 64
 
 _CELL_BITS = 18
 _HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-_CHUNK_CHARS = 1_000_000
+_CHUNK_CHARS = 300_000
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ _MINIMA = 64
 _SMALL = 64
 _DEPTH = 3
 _BLOCK = 512
-_CHUNK_BYTES = 2_000_000
+_CHUNK_BYTES = 500_000
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _ODD = np.random.default_rng(3).integers(1, 2**63, max(_MINIMA, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -41,7 +41,7 @@ LENGTH = 100
 _NARROW = 8
 _COMMON = 2_000
 """Most pieces dealt out to several tasks."""
-_CHUNK_BYTES = 2_000_000
+_CHUNK_BYTES = 500_000
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
