@@ -1,7 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tierwise.plans import jobs
+from tierwise.functions.measures import repaired_sales
+from tierwise.operators.cleanse import prefer_source
+from tierwise.plans import jobs, warehouse
+from tierwise.sources import extracts
 from tierwise.sources.warehouse import Warehouse
 
 
@@ -50,3 +53,27 @@ def test_build_gold_orphans(spark, odd):
     report = {r.table_name: r for r in jobs.build_gold(spark, odd).collect()}
     fact = report["fact_sales"]
     assert fact.orphans > 0 and report["dim_products"].orphans is None
+
+
+def test_tables_are_released_together(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.release(*[wh.write(spark.range(3), "gold", t, release=False) for t in ("dim", "fact")])
+    wh.write(spark.range(5), "gold", "dim", release=False)  # a load that stops before its fact
+    assert [wh.read("gold", t).count() for t in ("dim", "fact")] == [3, 3]
+
+
+def test_gold_query_writes_tables_readable_by_name(spark, odd):
+    fact = warehouse.fact_sales(spark, odd)
+    stored = Warehouse.for_job(spark, jobs.FROM_BRONZE_TABLES, odd)
+    assert stored.read("gold", "fact_sales").count() == fact.count() == spark.table("fact_sales").count()
+    unknown = fact.join(spark.table("dim_products"), "product_key", "left_anti").where("product_key is not null")
+    assert unknown.count() == 0
+
+
+def test_small_rules(spark):
+    row = spark.createDataFrame([("n/a", "n/a", "Male")], "a string, b string, c string")
+    assert prefer_source(row, "out", ["a", "b", "c"]).first()["out"] == "Male"
+    sale = spark.createDataFrame([(None, 100_000, 100_000)], "s int, q int, p int")
+    assert sale.select(repaired_sales("s", "q", "p")).first()[0] is None
+    text = spark.createDataFrame([("7\r",), ("7",)], "v string")
+    assert [r[0] for r in text.select(F.col("v").rlike(extracts._INTEGER)).collect()] == [False, True]

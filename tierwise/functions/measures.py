@@ -9,9 +9,11 @@ from tierwise.functions.text import ColumnOrName, _col
 
 
 def repaired_sales(sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:
-    """Keep the amount unless it is NULL or 0, else quantity times absolute price."""
+    """Keep the amount unless it is NULL or 0, else quantity times absolute price.
+
+    NULL where the product does not fit the columns' type."""
     s, q, p = _col(sales), _col(quantity), _col(price)
-    return F.when(s.isNull() | (s == 0), q * F.abs(p)).otherwise(s)
+    return F.when(s.isNull() | (s == 0), F.try_multiply(q, F.abs(p))).otherwise(s)
 
 
 def repaired_price(sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:

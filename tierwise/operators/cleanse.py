@@ -48,8 +48,7 @@ def prefer_source(
     df: DataFrame, out: str, cols: Sequence[str], unknown: str = UNKNOWN
 ) -> DataFrame:
     """Take the first column's value unless it is ``unknown`` or NULL, then the next."""
-    first, *rest = cols
-    value = F.coalesce(F.nullif(F.col(first), F.lit(unknown)), *[F.col(c) for c in rest], F.lit(unknown))
+    value = F.coalesce(*[F.nullif(F.col(c), F.lit(unknown)) for c in cols], F.lit(unknown))
     return df.withColumn(out, value)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators.aggregates import total
+from tierwise.params import AS_OF
 from tierwise.plans.layers import Layers
 
 HORIZON = 3
@@ -31,8 +32,8 @@ def _month(index: Column) -> Column:
 
 def monthly_category_sales(star: DataFrame) -> DataFrame:
     """(category, month index, sales amount); NULL category is one group,
-    months without sales are absent."""
-    dated = star.where(F.col("order_date").isNotNull())
+    months without sales are absent.  Order dates after the run date are mistakes and left out."""
+    dated = star.where(F.col("order_date") <= F.lit(AS_OF))
     return dated.groupBy("category", _index(F.col("order_date")).alias("x")).agg(
         F.coalesce(total("sales_amount"), F.lit(0)).alias("sales_amount")
     )
@@ -97,10 +98,11 @@ def backtest(spark: SparkSession, root: str, holdout: int = HORIZON, window: int
     w = Window.partitionBy("category").orderBy(F.col("x").desc())
     naive = (monthly.where(F.col("x") <= cut).withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
              .select(F.col("category").alias("_nc"), F.col("sales_amount").cast("double").alias("naive")))
-    joined = (fc.join(actual, fc["category"].eqNullSafe(actual["_c"]) & (fc["x"] == actual["_ax"]))
+    joined = (fc.join(actual, fc["category"].eqNullSafe(actual["_c"]) & (fc["x"] == actual["_ax"]), "left")
               .join(naive, fc["category"].eqNullSafe(naive["_nc"]), "left"))
+    sold = F.coalesce("sales_amount", F.lit(0))  # a month without sales
     return joined.agg(
-        F.avg(F.abs(F.col("forecast_sales_amount") - F.col("sales_amount"))).alias("forecast_mae"),
-        F.avg(F.abs(F.col("naive") - F.col("sales_amount"))).alias("naive_mae"),
+        F.avg(F.abs(F.col("forecast_sales_amount") - sold)).alias("forecast_mae"),
+        F.avg(F.abs(F.col("naive") - sold)).alias("naive_mae"),
         F.count(F.lit(1)).alias("points"),
     )

@@ -55,13 +55,14 @@ def ingest_extracts(lines: DataFrame, wh: Warehouse, budget: int = ERROR_BUDGET)
     classified = extracts.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
     refused = extracts.refused_files(classified, budget).persist()
     try:
-        written = {"rejected_lines": wh.write(extracts.rejected_lines(classified), "quarantine", "rejected_lines")}
+        written = {"rejected_lines": wh.write(extracts.rejected_lines(classified), "quarantine", "rejected_lines", release=False)}
         for table in BRONZE:
             rows = extracts.accepted_rows(classified, table, budget, refused=refused)
-            written[table] = wh.write(rows, "bronze", table)
+            written[table] = wh.write(rows, "bronze", table, release=False)
     finally:
         refused.unpersist()
         classified.unpersist()
+    wh.release(*written.values())
     return written
 
 
@@ -93,15 +94,16 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 def write_silver(layers: Layers, wh: Warehouse, strict: bool = False) -> dict[str, str]:
     """Write the six silver tables, then run the seven assertions against the
     written tables.  Failed checks are recorded (and raise with ``strict``)."""
-    written = {name: wh.write(layers.silver(name), "silver", name) for name in SILVER_OF.values()}
+    written = {name: wh.write(layers.silver(name), "silver", name, release=False) for name in SILVER_OF.values()}
     stored = Layers(
         layers.spark, layers.root, layers.as_of, layers.loaded_at,
         bronze={t: layers.bronze(t) for t in BRONZE},
         silver={n: layers.spark.read.parquet(p) for n, p in written.items()},
     )
-    written["quality_checks"] = wh.write(silver_assertions(stored), "audit", "quality_checks")
+    written["quality_checks"] = wh.write(silver_assertions(stored), "audit", "quality_checks", release=False)
     if strict:
         raise_on_failure(layers.spark.read.parquet(written["quality_checks"]))
+    wh.release(*written.values())
     return written
 
 
@@ -123,12 +125,13 @@ def write_gold(layers: Layers, wh: Warehouse) -> dict[str, str]:
     dimensions, then the fact's orphan check."""
     spark = layers.spark
     written = {
-        "dim_customers": wh.write(layers.dim_customers, "gold", "dim_customers"),
-        "dim_products": wh.write(layers.dim_products, "gold", "dim_products"),
+        "dim_customers": wh.write(layers.dim_customers, "gold", "dim_customers", release=False),
+        "dim_products": wh.write(layers.dim_products, "gold", "dim_products", release=False),
     }
     dims = {k: spark.read.parquet(v) for k, v in written.items()}
     fact = gold.build_fact_sales(layers.crm_sales_details, dims["dim_products"], dims["dim_customers"])
-    written["fact_sales"] = wh.write(fact, "gold", "fact_sales")
+    written["fact_sales"] = wh.write(fact, "gold", "fact_sales", release=False)
+    wh.release(*written.values())
     return written
 
 
@@ -136,7 +139,10 @@ def _gold_report(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     parts = []
     for table in ("dim_customers", "dim_products", "fact_sales"):
         df = spark.read.parquet(written[table])
-        orphans = F.count_if(F.col("product_key").isNull()) if table == "fact_sales" else F.lit(None)
+        orphans = F.lit(None)
+        if table == "fact_sales":
+            known = spark.read.parquet(written["dim_products"]).select("product_key", F.lit(True).alias("known"))
+            df, orphans = df.join(known, "product_key", "left"), F.count_if(F.col("known").isNull())
         parts.append(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
                             orphans.cast("bigint").alias("orphans")))
     return reduce(DataFrame.unionByName, parts)

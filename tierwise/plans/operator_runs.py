@@ -47,10 +47,9 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The stored silver product table (refreshed first if it was never written)."""
+    """The stored silver product table (refreshed first)."""
     wh = Warehouse.for_job(spark, OPERATOR_RUNS, root)
-    if not wh.exists("silver", "crm_prd_info"):
-        storage.full_refresh(wh, _b(spark, root).crm_prd_info, "silver", "crm_prd_info")
+    storage.full_refresh(wh, _b(spark, root).crm_prd_info, "silver", "crm_prd_info")
     return storage.table_scan(wh, "silver", "crm_prd_info")
 
 

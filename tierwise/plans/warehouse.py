@@ -9,52 +9,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.plans import gold
+from tierwise.plans.jobs import FROM_BRONZE_TABLES, write_gold
 from tierwise.plans.layers import Layers
+from tierwise.sources.warehouse import Warehouse
+
+
+def _stored_silver(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Refresh one silver table in the warehouse and read it back."""
+    wh = Warehouse.for_job(spark, FROM_BRONZE_TABLES, root)
+    return spark.read.parquet(wh.write(Layers(spark, root).silver(table), "silver", table))
+
+
+def _stored_gold(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Refresh the gold tables together, as their keys belong together, publish them by name and read one."""
+    wh = Warehouse.for_job(spark, FROM_BRONZE_TABLES, root)
+    written = write_gold(Layers(spark, root), wh)
+    for name, path in written.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    return spark.table(table)
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
     """Silver ``crm_cust_info``: one cleaned record per CRM customer id."""
-    return Layers(spark, root).crm_cust_info
+    return _stored_silver(spark, root, "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
     """Silver ``crm_prd_info``: every product version with a rebuilt validity range."""
-    return Layers(spark, root).crm_prd_info
+    return _stored_silver(spark, root, "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, root: str) -> DataFrame:
     """Silver ``crm_sales_details``: every sales line with parsed dates and repaired measures."""
-    return Layers(spark, root).crm_sales_details
+    return _stored_silver(spark, root, "crm_sales_details")
 
 
 def silver_locations(spark: SparkSession, root: str) -> DataFrame:
     """Silver ``erp_loc_a101``: customer countries with ids and country names conformed."""
-    return Layers(spark, root).erp_loc_a101
+    return _stored_silver(spark, root, "erp_loc_a101")
 
 
 def silver_demographics(spark: SparkSession, root: str) -> DataFrame:
     """Silver ``erp_cust_az12``: birth dates and genders with ids conformed."""
-    return Layers(spark, root).erp_cust_az12
+    return _stored_silver(spark, root, "erp_cust_az12")
 
 
 def silver_categories(spark: SparkSession, root: str) -> DataFrame:
     """Silver ``erp_px_cat_g1v2``: the category lookup, unchanged."""
-    return Layers(spark, root).erp_px_cat_g1v2
+    return _stored_silver(spark, root, "erp_px_cat_g1v2")
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """Gold customer dimension."""
-    return Layers(spark, root).dim_customers
+    return _stored_gold(spark, root, "dim_customers")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Gold product dimension (current versions)."""
-    return Layers(spark, root).dim_products
+    return _stored_gold(spark, root, "dim_products")
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Gold sales fact."""
-    return Layers(spark, root).fact_sales
+    return _stored_gold(spark, root, "fact_sales")
 
 
 def dim_customers_case_folded(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,8 @@ FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
 _STEM = r"^(.*/)?(" + "|".join(SOURCE_STEMS) + r")(_[0-9]+)?\.csv$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def source_table(path: Column) -> Column:

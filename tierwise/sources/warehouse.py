@@ -1,11 +1,10 @@
 """Warehouse storage: versioned Parquet tables under one root folder.
 
-Each write of a table goes to a new version folder; a version counts once
-Spark's job commit has written its ``_SUCCESS`` marker, and readers take the
-newest such version.  A write that fails part-way therefore leaves the
-previous contents in place, a rerun replaces a table only once it is
-complete, and nothing is deleted.  Older versions stay until an operator
-removes them.
+Each write of a table goes to a new version folder.  Readers follow the newest
+release: a small table that names the current version of every table.  Tables
+that belong together are written first and then released together, so a load
+that fails part-way leaves the complete previous set in place.  Nothing is
+deleted; older versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -19,6 +18,10 @@ from tierwise.session import shared_dir
 from tierwise.sources import storage
 
 
+def _version() -> str:
+    return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 class Warehouse:
     """Layer tables (``bronze``, ``silver``, ``gold``, ...) under ``root``."""
 
@@ -35,37 +38,46 @@ class Warehouse:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def versions(self, layer: str, table: str) -> list[str]:
-        """Complete versions of a table, oldest first."""
-        return [
-            path
-            for name, path in storage.subdirs(self.spark, self.table_dir(layer, table))
-            if name.startswith("v=") and storage.is_complete(self.spark, path)
-        ]
+    def _released(self) -> dict[str, str]:
+        """Version folder of each ``layer/table`` in the newest complete release."""
+        releases = [p for _, p in storage.subdirs(self.spark, f"{self.root}/releases") if storage.is_complete(self.spark, p)]
+        return {r["name"]: r["version"] for r in self.spark.read.parquet(releases[-1]).collect()} if releases else {}
+
+    def release(self, *paths: str) -> None:
+        """Make the written versions at ``paths`` current, all at once."""
+        written = {"/".join(path.split("/")[-3:-1]): path.split("/")[-1] for path in paths}
+        rows = sorted((self._released() | written).items())
+        folder = f"{self.root}/releases/{_version()}"
+        self.spark.createDataFrame(rows, "name string, version string").coalesce(1).write.parquet(folder)
 
     def current(self, layer: str, table: str) -> str | None:
-        """Folder of the newest complete version, or None."""
-        versions = self.versions(layer, table)
-        return versions[-1] if versions else None
+        """Folder of the released version, or None."""
+        version = self._released().get(f"{layer}/{table}")
+        return version and f"{self.table_dir(layer, table)}/{version}"
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current(layer, table) is not None
 
-    def write(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version of a table and return its folder."""
-        version = f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(layer, table)}/{version}"
+    def write(
+        self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None, release: bool = True
+    ) -> str:
+        """Write ``df`` as the next version of a table and return its folder.
+
+        Without ``release``, readers see it only after :meth:`release`."""
+        path = f"{self.table_dir(layer, table)}/{_version()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if release:
+            self.release(path)
         return path
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The newest complete version of a table."""
+        """The released version of a table."""
         path = self.current(layer, table)
         if path is None:
-            raise FileNotFoundError(f"no complete version of {layer}.{table} under {self.root}")
+            raise FileNotFoundError(f"no released version of {layer}.{table} under {self.root}")
         return self.spark.read.parquet(path)
 
     def publish_view(self, layer: str, table: str, name: str | None = None) -> DataFrame:
