@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.llm.batches import in_parts
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 """White space with what follows it.  The split pattern never joins a character
@@ -223,7 +225,7 @@ def encode(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array(tokenizer.encode(batch.to_pylist()), pa.binary())
         tokenizer.cache.clear()  # the worker may go on to other work
 
@@ -237,7 +239,7 @@ def decode(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array([tokenizer.decode(x) for x in batch.to_pylist()], pa.binary())
 
     return text(ids)

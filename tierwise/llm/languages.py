@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierwise.llm.batches import in_parts
+
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 4_000
 """Training texts per language: an expected number, drawn by a hash of the text."""
@@ -134,7 +136,7 @@ def train(
     drawn = known.where((F.xxhash64("text") / F.lit(2.0**64) + 0.5) < share[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             langs, texts = (batch.column(i).to_pylist() for i in range(2))
             for lang in set(langs):
                 own = [t for k, t in zip(langs, texts, strict=True) if k == lang]
@@ -156,7 +158,7 @@ def language(text: Column, known: LanguageFilter, spark: SparkSession) -> Column
 
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in in_parts(batches):
             langs, scores = classify(batch.to_pylist(), shared.value)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm import buckets
+from tierwise.llm.batches import in_parts
 from tierwise.llm.fingerprints import Fingerprints, mix
 from tierwise.session import shared_dir
 
@@ -76,7 +77,7 @@ def _chunks(ids: list[int], texts: list[bytes | None]) -> Iterator[tuple[list[in
 
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for ids, texts in _chunks(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 grams, count = shingles(texts, words)
                 some = count > 0
@@ -141,7 +142,7 @@ def _likely(similarity: float):
 
 def _gram_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for ids, texts in _chunks(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 grams, count = shingles(texts, words)
                 sets = [np.unique(g).tobytes() for g in np.split(grams, np.cumsum(count)[:-1])]

@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.llm.batches import in_parts
+
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 _CACHED_WORDS = 500_000
@@ -120,7 +122,7 @@ def piece_count(spark: SparkSession, text: Column, model: bytes) -> Column:
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array([counter.count(text) for text in batch.to_pylist()], pa.int64())
 
     return count(text)

@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.llm.batches import in_parts
 from tierwise.llm.fingerprints import Fingerprints, mix
 from tierwise.session import shared_dir
 
@@ -110,7 +111,7 @@ def _unpack(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _find_runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for ids, sizes, data in _chunks(batch):
                 found = runs_of(data, sizes, length)
                 runs = _pack(found["start"], found["more"], found["ahead"])
@@ -232,7 +233,7 @@ def _spans(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, kept, found = [], [], []
-            marks = (_lists(batch.column(c)) for c in ("whole", "open", "first"))
+            marks = [_lists(batch.column(c)) for c in ("whole", "open", "first")]
             for text, whole, open_, first in zip(batch.column("text").to_pylist(), *marks, strict=True):
                 repeats = np.zeros(len(text) + 1, bool)
                 repeats[_starts(open_)] = True

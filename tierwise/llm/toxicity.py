@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.llm.batches import in_parts
 from tierwise.llm.languages import held_out
 
 SAMPLE_TEXTS = 5_000
@@ -199,7 +200,7 @@ def toxicity(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         voters = Voters(shared.value.terms)
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array(score(batch.to_pylist(), shared.value, voters), pa.float64())
 
     return scores(text)
