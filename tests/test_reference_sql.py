@@ -2,13 +2,13 @@
 
 import pytest
 
-from tierwise.plans import analytics, audits, checks, jobs, operator_runs, warehouse
+from tierwise.plans import analytics, audits, checks, consistency, jobs, marts, operator_runs, warehouse
 from tierwise.plans.layers import Layers
 from tierwise.plans.sql import available
 
 from tests.compare import assert_matches_reference
 
-MODULES = (warehouse, checks, audits, analytics, jobs, operator_runs)
+MODULES = (warehouse, checks, audits, analytics, jobs, operator_runs, marts, consistency)
 INTERMEDIATE = {"landing_lines", "star", "warehouse_row_counts"}
 
 

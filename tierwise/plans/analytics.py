@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tierwise.operators.aggregates import total
 from tierwise.operators.joins import bounded_broadcast
 from tierwise.params import AS_OF
+from tierwise.plans import gold
 from tierwise.plans.layers import Layers
 
+
 def _rows():
     return F.count(F.lit(1))
 
@@ -88,15 +90,35 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 5) -> Dat
     return ranked.select("category", "sales_rank", "product_number", "sales_amount")
 
 
+def _sales_with_fanout(b: Layers) -> DataFrame:
+    """Cleaned sales lines with ``fanout``, how many product rows each one meets in the star schema."""
+    products = gold.product_rows(b.crm_prd_info, b.erp_px_cat_g1v2).groupBy("product_number").agg(_rows().alias("_n"))
+    sales = b.crm_sales_details.join(bounded_broadcast(products), F.expr("sls_prd_key = product_number"), "left")
+    return sales.withColumn("fanout", F.coalesce("_n", F.lit(1)))
+
+
+def _customer_copies(b: Layers) -> DataFrame:
+    """How many rows each customer id has in the customer dimension."""
+    rows = gold.customer_rows(b.crm_cust_info, b.erp_cust_az12, b.erp_loc_a101)
+    return rows.groupBy("customer_id").agg(_rows().alias("copies"))
+
+
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer: orders, lines, sales amount, first and last order dates."""
-    star = Layers(spark, root).star.where(F.col("customer_key").isNotNull())
-    return star.groupBy("customer_id").agg(
-        F.count_distinct("order_number").alias("orders"),
-        _rows().alias("lines"),
-        total("sales_amount").alias("sales_amount"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    """Per customer: orders, lines, sales amount, first and last order dates.
+
+    Sales are summed per customer before the customers are joined, so the lines
+    of a very active customer never meet in one task."""
+    b = Layers(spark, root)
+    sums = _sales_with_fanout(b).groupBy("sls_cust_id").agg(
+        F.count_distinct("sls_ord_num").alias("orders"),
+        F.sum("fanout").alias("lines"),
+        F.sum(F.col("sls_sales") * F.col("fanout")).alias("sales_amount"),
+        F.min("sls_order_dt").alias("first_order_date"),
+        F.max("sls_order_dt").alias("last_order_date"),
+    )
+    return sums.join(_customer_copies(b), F.expr("sls_cust_id = customer_id")).select(
+        "customer_id", "orders", (F.col("lines") * F.col("copies")).alias("lines"),
+        (F.col("sales_amount") * F.col("copies")).alias("sales_amount"), "first_order_date", "last_order_date",
     )
 
 
@@ -223,26 +245,28 @@ def _month_index(c: Column) -> Column:
 def first_order_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Active customers and sales by first-order month and months since then.
 
-    A customer's first order month comes from a per-customer aggregate joined
-    back to its lines, rather than a window, so a very active customer is
-    spread over many tasks."""
-    star = Layers(spark, root).star.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-    lines = star.select("customer_id", _month("order_date").alias("_m"), "sales_amount")
-    monthly = lines.groupBy("customer_id", "_m").agg(total("sales_amount").alias("_s"), _rows().alias("_n"))
-    first = monthly.groupBy(F.col("customer_id").alias("_c")).agg(F.min("_m").alias("cohort_month"))
-    joined = monthly.join(first, monthly["customer_id"] == first["_c"])
+    Sales are summed per customer and month before any join, so a very active
+    customer is spread over many tasks."""
+    b = Layers(spark, root)
+    lines = _sales_with_fanout(b).where(F.col("sls_order_dt").isNotNull())
+    monthly = lines.groupBy("sls_cust_id", _month("sls_order_dt").alias("_m")).agg(
+        F.sum(F.col("sls_sales") * F.col("fanout")).alias("_s"))
+    first = monthly.groupBy(F.col("sls_cust_id").alias("_c")).agg(F.min("_m").alias("cohort_month"))
+    joined = monthly.join(first, F.expr("sls_cust_id = _c")).join(_customer_copies(b), F.expr("sls_cust_id = customer_id"))
     offset = (_month_index(F.col("_m")) - _month_index(F.col("cohort_month"))).alias("month_offset")
     # (customer, month) rows are unique, so counting rows counts customers.
     return joined.groupBy("cohort_month", offset).agg(
         _rows().alias("customers"),
-        F.sum("_s").alias("sales_amount"),
+        F.sum(F.col("_s") * F.col("copies")).alias("sales_amount"),
     )
 
 
 def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of each year's buying customers who also bought in an earlier year."""
-    star = Layers(spark, root).star.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-    years = star.select("customer_id", F.year("order_date").alias("order_year")).distinct()
+    b = Layers(spark, root)
+    sales = b.crm_sales_details.where(F.col("sls_order_dt").isNotNull())
+    years = sales.select(F.col("sls_cust_id").alias("customer_id"), F.year("sls_order_dt").alias("order_year")).distinct()
+    years = years.join(b.crm_cust_info, F.expr("customer_id = cst_id"), "left_semi")
     first = years.groupBy(F.col("customer_id").alias("_c")).agg(F.min("order_year").alias("_first"))
     joined = years.join(first, years["customer_id"] == first["_c"])
     out = joined.groupBy("order_year").agg(

@@ -120,9 +120,10 @@ def load_silver(
 
 # Gold.
 
-def write_gold(layers: Layers, wh: Warehouse) -> dict[str, str]:
-    """Write both dimensions, then the fact keyed against the written
-    dimensions, then the fact's orphan check."""
+def write_gold(layers: Layers, wh: Warehouse, release: bool = True) -> dict[str, str]:
+    """Write both dimensions, then the fact keyed against the written dimensions.
+
+    Readers see them at once, or with ``release=False`` when the caller releases them."""
     spark = layers.spark
     written = {
         "dim_customers": wh.write(layers.dim_customers, "gold", "dim_customers", release=False),
@@ -131,7 +132,8 @@ def write_gold(layers: Layers, wh: Warehouse) -> dict[str, str]:
     dims = {k: spark.read.parquet(v) for k, v in written.items()}
     fact = gold.build_fact_sales(layers.crm_sales_details, dims["dim_products"], dims["dim_customers"])
     written["fact_sales"] = wh.write(fact, "gold", "fact_sales", release=False)
-    wh.release(*written.values())
+    if release:
+        wh.release(*written.values())
     return written
 
 

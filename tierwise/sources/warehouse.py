@@ -86,6 +86,12 @@ class Warehouse:
         df.createOrReplaceTempView(name or table)
         return df
 
+    def publish(self, layer: str, table: str) -> DataFrame:
+        """Make the current version readable as ``layer.table`` by any query of the session, and read it so."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{self.current(layer, table)}`")
+        return self.spark.table(f"{layer}.{table}")
+
 
 def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
