@@ -1,3 +1,4 @@
+import pytest
 import datetime as dt
 
 from tierwise.schemas import EXTRACT_LINES
@@ -90,8 +91,10 @@ def test_csv_files_numbered_across_splits(spark, scratch_dir):
     try:
         lines = extracts.read_landing_files(spark, f"{scratch_dir}/*.csv")
         got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
-        rows = extracts.csv_ingest(spark, f"{scratch_dir}/*.csv", BRONZE["erp_customer_location_a101"], max_errors=10)
+        rows = extracts.csv_ingest(spark, f"{scratch_dir}/*.csv", BRONZE["erp_customer_location_a101"], max_errors=10, skip_refused=True)
         loaded = rows.collect()
+        with pytest.raises(ValueError, match="LOC_A101_000002.csv"):
+            extracts.csv_ingest(spark, f"{scratch_dir}/*.csv", BRONZE["erp_customer_location_a101"], max_errors=10)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = {("LOC_A101_000001.csv", i + 1): line for i, line in enumerate(first)}

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,26 @@ def test_small_rules(spark):
     assert sale.select(repaired_sales("s", "q", "p")).first()[0] is None
     text = spark.createDataFrame([("7\r",), ("7",)], "v string")
     assert [r[0] for r in text.select(F.col("v").rlike(extracts._INTEGER)).collect()] == [False, True]
+
+
+def test_bronze_from_a_folder_of_csv_files(spark, scratch_dir):
+    # Made-up extracts of all six sources; integers of the second sales file end in a second carriage return.
+    files = {
+        "crm/cust_info.csv": ["1,A1,Ann,Lee,M,F,2020-01-01"],
+        "crm/prd_info.csv": ["1,AC-HE-P,Helmet,3,R,2020-01-01,"],
+        "crm/sales_details_1.csv": ["O1,P,1,20200101,20200102,20200103,7,1,7\r"],
+        "crm/sales_details_2.csv": ["O2,P,1,20200101,20200102,20200103,7,1,7\r\r"] * 11,
+        "erp/CUST_AZ12.csv": ["A1,1990-01-01,F", "A2"],
+        "erp/LOC_A101.csv": ["A-1,DE"],
+        "erp/PX_CAT_G1V2.csv": ["AC_HE,Accessories,Helmets,Yes"],
+    }
+    for name, lines in files.items():
+        target = Path(scratch_dir) / name
+        target.parent.mkdir(exist_ok=True)
+        target.write_bytes("\n".join(["header", *lines, ""]).encode())
+    report = {r.table_name: tuple(r)[1:] for r in jobs.load_csv_folder(spark, scratch_dir).collect()}
+    assert report == {
+        "crm_customer_info": (1, 0, 0, 1), "crm_product_info": (1, 0, 0, 1), "crm_sales_details": (2, 1, 11, 1),
+        "erp_customer_data_az12": (1, 0, 1, 1), "erp_customer_location_a101": (1, 0, 0, 1), "erp_product_categories_g1v2": (1, 0, 0, 1)}
+    wh = Warehouse.for_job(spark, jobs.FROM_FILES, scratch_dir)
+    assert contents(wh.read("bronze", "crm_sales_details")) == [("O1", "P", 1, 20200101, 20200102, 20200103, 7, 1, 7)]

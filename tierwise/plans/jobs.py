@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.operators.joins import bounded_broadcast
 from tierwise.operators.quality import raise_on_failure
 from tierwise.params import AS_OF, ERROR_BUDGET, LOADED_AT
 from tierwise.plans import gold
@@ -27,6 +28,7 @@ from tierwise.sources.tables import read_table
 from tierwise.sources.warehouse import Warehouse
 
 FROM_EXTRACTS = "from_extracts"
+FROM_FILES = "from_files"
 FROM_BRONZE_TABLES = "from_bronze_tables"
 
 
@@ -55,9 +57,10 @@ def ingest_extracts(lines: DataFrame, wh: Warehouse, budget: int = ERROR_BUDGET)
     classified = extracts.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
     refused = extracts.refused_files(classified, budget).persist()
     try:
+        few = bounded_broadcast(refused)
         written = {"rejected_lines": wh.write(extracts.rejected_lines(classified), "quarantine", "rejected_lines", release=False)}
         for table in BRONZE:
-            rows = extracts.accepted_rows(classified, table, budget, refused=refused)
+            rows = extracts.accepted_rows(classified, table, budget, refused=few)
             written[table] = wh.write(rows, "bronze", table, release=False)
     finally:
         refused.unpersist()
@@ -75,6 +78,20 @@ def load_bronze(spark: SparkSession, root: str, budget: int = ERROR_BUDGET) -> D
     return report.withColumnRenamed("row_count", "rows_loaded")
 
 
+def load_csv_folder(spark: SparkSession, folder: str, budget: int = ERROR_BUDGET) -> DataFrame:
+    """Replace the six bronze tables from the CSV files in and below ``folder``.
+
+    A file's name stem picks its table.  Reports files, refused files, rejected
+    and loaded rows of every table, zeros where it has no file."""
+    lines = extracts.read_landing_files(spark, folder)
+    ingest_extracts(lines, Warehouse.for_job(spark, FROM_FILES, folder), budget)
+    files = extracts.file_report(extracts.classify_lines(lines), budget).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if("failed").alias("files_refused"),
+        F.sum("rows_rejected").alias("rows_rejected"), F.sum("rows_loaded").alias("rows_loaded"))
+    tables = spark.createDataFrame([(t,) for t in BRONZE], "table_name string")
+    return tables.join(F.broadcast(files), "table_name", "left").fillna(0)
+
+
 def extract_file_report(spark: SparkSession, root: str, budget: int = ERROR_BUDGET) -> DataFrame:
     """Per landing file: data lines, rows loaded, rejected lines and refusal."""
     return extracts.file_report(extracts.classify_lines(read_extract_lines(spark, root)), budget)

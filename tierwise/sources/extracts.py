@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierwise.operators.joins import bounded_broadcast
 from tierwise.params import ERROR_BUDGET
 from tierwise.schemas import BRONZE, SOURCE_STEMS
+from tierwise.sources.warehouse import scratch_table
 
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
@@ -136,7 +138,7 @@ def accepted_rows(
     for several tables."""
     mine = classified.where((F.col("table_name") == table) & F.col("is_data") & F.col("reason").isNull())
     if refused is None:
-        refused = refused_files(classified.where(F.col("table_name") == table), budget)
+        refused = bounded_broadcast(refused_files(classified.where(F.col("table_name") == table), budget))
     kept = mine.join(refused, mine["path"] == refused["_refused"], "left_anti")
     cols = [_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(BRONZE[table].fields)]
     position = [F.col("path"), F.col("line_no")] if keep_position else []
@@ -144,7 +146,7 @@ def accepted_rows(
 
 
 def read_landing_files(spark, paths: str | list[str]) -> DataFrame:
-    """Landing text files as rows ``(path, line_no, line)``.
+    """Landing text files, also in folders below ``paths``, as rows ``(path, line_no, line)``.
 
     Lines split at ``\\n`` only, so a carriage return before it stays part of
     the line, as in the landing tables.  Files are read in splits like any
@@ -153,11 +155,8 @@ def read_landing_files(spark, paths: str | list[str]) -> DataFrame:
     the shared folder first, which pins those positions, and the per-split
     counts (one row per split) are small enough to broadcast.
     """
-    from tierwise.operators.joins import bounded_broadcast
-    from tierwise.sources.warehouse import scratch_table
-
     raw = (
-        spark.read.option("lineSep", "\n").text(paths)
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("_start"),
@@ -192,18 +191,21 @@ def classify_for_schema(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return out.withColumn("reason", reason).drop("_text")
 
 
-def typed_rows(classified: DataFrame, schema: T.StructType, budget: int = ERROR_BUDGET) -> DataFrame:
-    """Typed rows of the accepted lines of files within the error budget."""
+def typed_rows(classified: DataFrame, schema: T.StructType, refused: DataFrame) -> DataFrame:
+    """Typed rows of the accepted lines of files that are not ``refused``."""
     mine = classified.where(F.col("is_data") & F.col("reason").isNull())
-    refused = refused_files(classified, budget)
     kept = mine.join(refused, mine["path"] == refused["_refused"], "left_anti")
     return kept.select(*[_typed(_field(i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
-def csv_ingest(spark, path: str | list[str], schema: T.StructType, max_errors: int = 0) -> DataFrame:
+def csv_ingest(spark, path: str | list[str], schema: T.StructType, max_errors: int = 0, skip_refused: bool = False) -> DataFrame:
     """Load comma-separated files by position into ``schema``.
 
     Line 1 of each file is a header.  Quotes are data, spaces are kept and an
     empty field is NULL.  A file with more than ``max_errors`` rejected lines
-    loads nothing."""
-    return typed_rows(classify_for_schema(read_landing_files(spark, path), schema), schema, max_errors)
+    is refused: an error names it, or with ``skip_refused`` it loads nothing."""
+    classified = classify_for_schema(read_landing_files(spark, path), schema)
+    refused = refused_files(classified, max_errors)
+    if not skip_refused and (named := [r[0] for r in refused.take(5)]):
+        raise ValueError(f"more than {max_errors} rejected lines in {', '.join(named)}")
+    return typed_rows(classified, schema, bounded_broadcast(refused))
