@@ -18,8 +18,13 @@ from tierwise.session import shared_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language (no text or no letters) and fill in missing languages."""
-    found = docs.withColumn("_found", languages.language(F.col("text"), languages.train(docs), spark))
+    """Drop documents without a language (no text or no letters) and fill in missing languages.
+
+    If no document has a language to learn from, missing ones stay null."""
+    learnt = languages.train(docs)
+    if not learnt.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", languages.language(F.col("text"), learnt, spark))
     known = found.where(F.col("_found.lang") != languages.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
 

@@ -50,3 +50,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, odd):
         kept = stage(spark, kept, odd).checkpoint()
         assert kept.columns == docs.columns
     assert kept.count() > 0.9 * docs.where("text is not null").count()
+
+
+def test_documents_without_any_language_label_stay(spark):
+    # Texts made up for the test.
+    texts = ["A plain sentence.", "Слово", "12 + 30 = 42", "", None]
+    unlabelled = spark.createDataFrame([(i, t, None, "web", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.identify_languages(spark, unlabelled, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(0, None), (1, None)]
