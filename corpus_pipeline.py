@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from tierwise.llm import byte_bpe, languages, mixing, near_texts, repeats
 from tierwise.session import shared_dir
 
+SURE_SCORE = 0.6
+"""Score from which the language found in a text replaces the given one."""
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language (no text or no letters) and fill in missing languages.
+    """Set each document's language, and drop those without one: no text, no letters, or in no learnt language.
 
-    If no document has a language to learn from, missing ones stay null."""
+    The given language stays where the text doesn't tell clearly.  If no document
+    has a language to learn from, only those without letters go."""
     learnt = languages.train(docs)
     if not learnt.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", languages.language(F.col("text"), learnt, spark))
-    known = found.where(F.col("_found.lang") != languages.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
+    known = found.where((F.col("_found.lang") != languages.UNDETERMINED) & ~F.col("_found.foreign"))
+    told = F.when(F.col("_found.score") > 0, F.col("_found.lang"))
+    lang = F.when(F.col("_found.score") >= SURE_SCORE, told).otherwise(F.coalesce("lang", told))
+    return known.withColumn("lang", lang).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -58,3 +58,13 @@ def test_documents_without_any_language_label_stay(spark):
     unlabelled = spark.createDataFrame([(i, t, None, "web", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars int")
     kept = corpus_pipeline.identify_languages(spark, unlabelled, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(0, None), (1, None)]
+
+
+def test_found_language_counts_and_foreign_texts_go(spark):
+    # Texts made up for the test; the labels of 100 and 101 are wrong or missing on purpose.
+    english, german = "the weather was fine and they walked home together", "das Wetter war schön und sie gingen zusammen nach Hause"
+    greek = "ο καιρός ήταν καλός και περπάτησαν μαζί στο σπίτι "
+    rows = [(i, f"{english} {i}", "en") for i in range(20)] + [(i, f"{german} {i}", "de") for i in range(20, 40)]
+    rows += [(100, english, "de"), (101, german, None), (102, greek * 10, None), (103, "σπίτι", None)]
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"]: r["lang"] for r in kept.where("doc_id >= 100").collect()} == {100: "en", 101: "de", 103: None}

@@ -30,6 +30,10 @@ SAMPLE_TEXTS = 4_000
 """Training texts per language: an expected number, drawn by a hash of the text."""
 TOP_GRAMS = 2_500
 MAX_LANGUAGES = 64
+FOREIGN_SHARE = 0.01
+"""A text with a smaller share of known trigrams is in none of the learnt languages."""
+FOREIGN_GRAMS = 200
+"""Trigrams that a text needs for this; in fewer, a learnt language may have no hit by chance."""
 
 _CELL_BITS = 18
 _HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -95,8 +99,11 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, parts
 
 
-def classify(texts: list[str | None], known: LanguageFilter) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text: the winner's share of the two best languages' corrected hits."""
+def classify(texts: list[str | None], known: LanguageFilter) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language and score of each text, and whether it is foreign to all languages.
+
+    The score is the winner's share of the two best languages' corrected hits; a
+    text is foreign if these are next to none of its trigrams."""
     n = len(texts)
     hits, total = np.zeros((len(known.languages), n)), np.zeros(n)
     for rows, parts in _pieces(texts):
@@ -107,13 +114,14 @@ def classify(texts: list[str | None], known: LanguageFilter) -> tuple[list[str],
         for bit in range(len(known.languages)):
             hits[bit] += np.bincount(owner[(mask >> np.uint64(bit) & np.uint64(1)) == 1], minlength=n)
     if not known.languages:
-        return [UNDETERMINED] * n, np.zeros(n)
+        return [UNDETERMINED] * n, np.zeros(n), np.zeros(n, bool)
     rate = known.false_positives[:, None]
     hits = np.maximum(0, (hits - total * rate) / (1 - rate))
     best = hits.argmax(axis=0)
     top = np.sort(np.vstack([np.zeros(n), hits]), axis=0)[-2:]
     score = np.divide(top[1], top.sum(axis=0), out=np.zeros(n), where=top[1] > 0)
-    return [known.languages[b] if t else UNDETERMINED for b, t in zip(best, total, strict=True)], score
+    foreign = (total >= FOREIGN_GRAMS) & (top[1] < FOREIGN_SHARE * total)
+    return [known.languages[b] if t else UNDETERMINED for b, t in zip(best, total, strict=True)], score, foreign
 
 
 def train(
@@ -153,14 +161,15 @@ def train(
 
 
 def language(text: Column, known: LanguageFilter, spark: SparkSession) -> Column:
-    """A struct of ``lang`` and ``score`` for ``text``; the filter is broadcast once."""
+    """A struct of ``lang``, ``score`` and ``foreign`` for ``text``; the filter is broadcast once."""
     shared = spark.sparkContext.broadcast(known)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, foreign boolean")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in in_parts(batches):
-            langs, scores = classify(batch.to_pylist(), shared.value)
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+            langs, scores, foreign = classify(batch.to_pylist(), shared.value)
+            yield pa.StructArray.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(foreign, pa.bool_())], ["lang", "score", "foreign"])
 
     return predict(text)
 
