@@ -19,6 +19,13 @@ def test_languages_on_held_out_documents(spark, docs, odd):
     assert found.where("text is null and (lang_pred != 'und' or score != 0)").count() == 0
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Invented languages, each with letters of its own.
+    rows = [("".join(chr(0x4E00 + 10 * i + j) for j in range(10)), f"l{i:03}") for i in range(150)]
+    known = languages.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert languages.classify([text for text, _ in rows], known)[0] == [lang for _, lang in rows]
+
+
 def test_toxicity_is_learnt_from_few_terms(spark):
     # Invented words; "zork" and everything that begins with "glup" stand for insults.
     rows = [(f"some plain words number{i} here", 0) for i in range(60)] + [(f"you zork number{i} and glup{'abc'[i % 3]}", 1) for i in range(60)]

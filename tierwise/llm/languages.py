@@ -2,8 +2,9 @@
 
 Each language has a Bloom filter of its most frequent letter trigrams, without
 those at least twice as frequent in another language.  The
-filters are bit-sliced: cell ``j`` holds one bit per language, so the cells of
-one trigram, combined with AND, give every language that contains it.  A text's
+filters are bit-sliced: cell ``j`` holds one bit per language, in as many words
+as they need, so the cells of one trigram, combined with AND, give every language
+that contains it.  A text's
 hits per language are counted, corrected for each filter's false positives, and
 the language with most remaining hits wins (ties: the first in sorted order).
 
@@ -29,13 +30,13 @@ UNDETERMINED = "und"
 SAMPLE_TEXTS = 4_000
 """Training texts per language: an expected number, drawn by a hash of the text."""
 TOP_GRAMS = 2_500
-MAX_LANGUAGES = 64
 FOREIGN_SHARE = 0.01
 """A text with a smaller share of known trigrams is in none of the learnt languages."""
 FOREIGN_GRAMS = 200
 """Trigrams that a text needs for this; in fewer, a learnt language may have no hit by chance."""
 
 _CELL_BITS = 18
+_WORD_BITS = 64
 _HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 _CHUNK_CHARS = 300_000
 
@@ -44,6 +45,7 @@ _CHUNK_CHARS = 300_000
 class LanguageFilter:
     languages: tuple[str, ...]
     cells: np.ndarray
+    """A row of cells for each word of ``_WORD_BITS`` languages."""
     false_positives: np.ndarray
 
 
@@ -72,14 +74,14 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 def build_filter(grams: dict[str, np.ndarray]) -> LanguageFilter:
     """The bit-sliced filter of each language's trigrams."""
-    if len(grams) > MAX_LANGUAGES:
-        raise ValueError(f"{len(grams)} languages; a cell has bits for {MAX_LANGUAGES}")
     languages = tuple(sorted(grams))
-    cells = np.zeros(1 << _CELL_BITS, np.uint64)
-    for bit, language in enumerate(languages):
+    cells = np.zeros((-(-len(languages) // _WORD_BITS), 1 << _CELL_BITS), np.uint64)
+    filled = []
+    for i, language in enumerate(languages):
+        word, bit = divmod(i, _WORD_BITS)
         for slots in _slots(grams[language].astype(np.uint64)):
-            cells[slots] |= np.uint64(1 << bit)
-    filled = [np.count_nonzero(cells >> np.uint64(b) & np.uint64(1)) / len(cells) for b in range(len(languages))]
+            cells[word, slots] |= np.uint64(1 << bit)
+        filled.append(np.count_nonzero(cells[word] >> np.uint64(bit) & np.uint64(1)) / cells.shape[1])
     return LanguageFilter(languages, cells, np.array(filled) ** len(_HASHES))
 
 
@@ -109,10 +111,11 @@ def classify(texts: list[str | None], known: LanguageFilter) -> tuple[list[str],
     for rows, parts in _pieces(texts):
         grams, owner = trigrams(parts)
         owner = np.array(rows)[owner]
-        mask = functools.reduce(np.bitwise_and, (known.cells[slots] for slots in _slots(grams)))
         total += np.bincount(owner, minlength=n)
-        for bit in range(len(known.languages)):
-            hits[bit] += np.bincount(owner[(mask >> np.uint64(bit) & np.uint64(1)) == 1], minlength=n)
+        for word, cells in enumerate(known.cells):
+            mask = functools.reduce(np.bitwise_and, (cells[slots] for slots in _slots(grams)))
+            for bit, own in enumerate(hits[word * _WORD_BITS : (word + 1) * _WORD_BITS]):
+                own += np.bincount(owner[(mask >> np.uint64(bit) & np.uint64(1)) == 1], minlength=n)
     if not known.languages:
         return [UNDETERMINED] * n, np.zeros(n), np.zeros(n, bool)
     rate = known.false_positives[:, None]
@@ -137,7 +140,7 @@ def train(
     text; the filter has a fixed size, and at most ``top_grams`` trigrams per
     language reach the driver."""
     known = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return build_filter({})
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_texts / n))])
@@ -171,7 +174,8 @@ def language(text: Column, known: LanguageFilter, spark: SparkSession) -> Column
             yield pa.StructArray.from_arrays(
                 [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(foreign, pa.bool_())], ["lang", "score", "foreign"])
 
-    return predict(text)
+    # Spark copies a deterministic function into every filter on its result and runs it again there.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(parts: int, part: int) -> Column:
