@@ -45,10 +45,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document, or earlier text of the same one, holds already.
 
     A character that a cut would split goes whole; a document of nothing else goes too."""
-    cut = F.size("spans") > 0
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    found = repeats.repeated_spans(docs).select(
-        F.col("id").alias("doc_id"), F.when(cut, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text).alias("text"))
+    found = repeats.repeated_spans(docs, whole_characters=True).select(
+        F.col("id").alias("doc_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
     rest = docs.drop("text", "n_chars").join(found, "doc_id").where(F.length(F.trim("text")) > 0)
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -75,3 +75,12 @@ def test_found_language_counts_and_foreign_texts_go(spark):
     rows += [(100, english, "de"), (101, german, None), (102, greek * 10, None), (103, "σπίτι", None)]
     kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert {r["doc_id"]: r["lang"] for r in kept.where("doc_id >= 100").collect()} == {100: "en", 101: "de", 103: None}
+
+
+def test_cuts_take_whole_characters_and_leave_replacement_characters(spark):
+    # Made-up texts; "é" and "è" share their first byte, "é" and "ĩ" their last, so the repeat begins and ends inside a character.
+    passage = "".join(chr(0x61 + i * i % 26) + str(i) for i in range(60))
+    texts = [f"éé{passage}é", f"before \ufffd ĩ{passage}è after \ufffd"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert kept == {0: texts[0], 1: "before \ufffd  after \ufffd"}

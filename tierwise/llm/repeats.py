@@ -197,10 +197,10 @@ def _halves(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """For every document ``id``: ``n_bytes``, ``spans`` (start and end of every maximal run of bytes that
     are in a string of ``length`` bytes which also starts earlier: in a smaller id, or before in the same text) and
-    the bytes ``kept`` outside them."""
+    the bytes ``kept`` outside them; with ``whole_characters``, without the rest of UTF-8 characters that a span splits."""
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     # Said here, the filter is the same in inner and outer joins below, which then share one shuffle of the texts.
@@ -224,10 +224,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     positions = marked.where(F.size("open") > 0).mapInArrow(_halves(length), "rank long, next long, id long, start long")
     first = positions.groupBy("rank", "next").agg(F.min(F.struct("id", "start")).alias("first"))
     first = first.select("first.id", "first.start").groupBy("id").agg(F.collect_list("start").alias("first"))
-    return marked.join(first, "id", "left").mapInArrow(_spans(length), "id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>")
+    return marked.join(first, "id", "left").mapInArrow(_spans(length, whole_characters), "id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>")
 
 
-def _spans(length: int):
+def _widen(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span with the whole of the UTF-8 characters that its ends split."""
+
+    def inside(at: int) -> bool:
+        return at < len(text) and text[at] & 0xC0 == 0x80
+
+    first = next((at for at in range(start, max(-1, start - 4), -1) if not inside(at)), start)
+    last = next((at for at in range(end, end + 4) if not inside(at)), end)
+    return first, last
+
+
+def _spans(length: int, whole_characters: bool):
     """From a document's repeated runs, its open runs and the first starts among these: what to remove, and the rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +252,8 @@ def _spans(length: int):
                 repeats[_starts(whole)] = True
                 starts = np.flatnonzero(repeats)
                 spans = [(int(s[0]), int(s[-1]) + length) for s in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1) if len(s)]
-                edges = [0, *(x for span in spans for x in span), len(text)]
+                cuts = [_widen(text, *span) for span in spans] if whole_characters else spans
+                edges = [0, *(x for cut in cuts for x in cut), len(text)]
                 sizes.append(len(text))
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 found.append([{"start": a, "end": b} for a, b in spans])
