@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tierwise.llm import near_texts, near_vectors, repeats, vector_search
@@ -79,3 +80,17 @@ def test_search_finds_the_nearest(spark):
     found = vector_search.nearest(vectors, vectors.where("vec_id % 10 = 0")).collect()
     hits = sum(r["score"] >= np.sort(cosines[r["query_id"]])[-5] - 1e-9 for r in found)
     assert len(found) == 100 and hits >= 95
+
+
+def test_search_ranks_all_that_it_met_in_double_precision():
+    draw = np.random.default_rng(7)
+    one = draw.standard_normal(16)
+    vectors = np.vstack([one * 2.0**x for x in draw.permutation(60) - 30])
+    ids = draw.permutation(60)
+    edges = np.tile(np.arange(60, dtype=np.int32), (61, 1))
+    shard = pa.RecordBatch.from_pylist([{
+        "dims": 16, "vectors": vectors.tobytes(), "edges": edges.tobytes(), "starts": [30], "ids": [[int(i)] for i in ids],
+        "queries": [{"vec_id": 99, "embedding": one.tolist()}],
+    }])
+    found = pa.Table.from_batches(vector_search._search(5, 96)(iter([shard])))
+    assert found.column("vec_id").to_pylist() == [0, 1, 2, 3, 4]

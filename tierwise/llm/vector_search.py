@@ -143,7 +143,7 @@ def _search(k: int, beam: int):
                     part = asked[at : at + _TOGETHER]
                     met, _ = beam_search(unit, edges, np.array(row["starts"]), _unit(part), beam)
                     out = []
-                    for query, vector, nodes in zip(row["queries"][at : at + _TOGETHER], part, met[:, : k + 8], strict=True):
+                    for query, vector, nodes in zip(row["queries"][at : at + _TOGETHER], part, met, strict=True):
                         nodes = nodes[nodes >= 0]
                         scores = (vectors[nodes] * vector).sum(axis=1) / (norms[nodes] * np.linalg.norm(vector))
                         near = [(-s, i) for s, n in zip(scores.tolist(), nodes, strict=True) for i in row["ids"][n] if i != query["vec_id"]]
