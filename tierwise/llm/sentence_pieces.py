@@ -102,6 +102,10 @@ class PieceBpe:
                 chunk, chars = [], 0
         return out + self._encode_chunk(chunk)
 
+    def given_back(self, text: str | None) -> str:
+        """What the pieces of a text spell, with the space before it; pieces lose nothing of the normalized text."""
+        return self.normalize(text).replace(_SPACE, " ") if text else ""
+
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces stand for, without the space that encoding put before it."""
         text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace_each_byte")

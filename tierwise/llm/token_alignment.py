@@ -42,6 +42,7 @@ ALIGNMENT = (
 
 _CACHED_WORDS = 200_000
 _LONGEST_CACHED = 100
+_JOINED_WORDS = 200
 _WIDE_GROUP = 10_000
 """Links from which a group's ids are counted before they are paired."""
 
@@ -58,16 +59,17 @@ class Aligner:
     def __init__(self, tokenizer: str, model: bytes):
         self.a = Tokenizer.from_str(tokenizer)
         self.a.encode_special_tokens = True
+        if self.a.normalizer is not None:
+            raise ValueError("needs a byte-level tokenizer that keeps texts as they are")
         self.b = sentence_pieces.tokenizer(model)
         alphabet = byte_alphabet()
         vocabulary = self.a.get_vocab(with_added_tokens=False)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(alphabet.__getitem__, token))
-        self.b_bytes = self.b.surfaces
         self.a_sizes = np.array([len(x) for x in self.a_bytes])
-        self.b_sizes = np.array([len(x) for x in self.b_bytes])
-        ends = ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;"))
+        self.b_sizes = np.array([len(x) for x in self.b.surfaces])
+        ends = ((len(self.a_bytes), ",|"), (len(self.b_sizes), ",;"))
         self.labels = [f"{i}{end}" for size, marks in ends for end in marks for i in range(size)]
         self.words = re.compile(WORD).findall
         self.cache: dict[str, bytes] = {}
@@ -81,23 +83,35 @@ class Aligner:
             self.cache.clear()
         split = list(map(self.words, texts))
         new = list(set().union(*split).difference(self.cache))
-        for word, found in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cache[word] = np.array(found.ids, "<i4").tobytes()
+        self._encode_words([word for word in new if word.strip()], _JOINED_WORDS)
+        self._encode_words([word for word in new if not word.strip()], 1)
         out = [b"".join(map(self.cache.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > _LONGEST_CACHED:
                 del self.cache[word]
         return out
 
+    def _encode_words(self, words: list[str], at_once: int) -> None:
+        """Add the ids of new words to the cache.
+
+        Each word starts with white space, which the tokenizer never joins to the character
+        before it, so words are encoded in one string and cut apart by their bytes."""
+        parts = [words[i : i + at_once] for i in range(0, len(words), at_once)]
+        for part, found in zip(parts, self.a.encode_batch_fast(list(map("".join, parts)), add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<i4")
+            word_ends = np.cumsum([len(word.encode("utf-8", "replace")) for word in part])
+            ends = (np.searchsorted(np.cumsum(self.a_sizes[ids]), word_ends) * 4 + 4).tolist()
+            flat = ids.tobytes()
+            self.cache.update(zip(part, [flat[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)], strict=True))
+
     def align(self, texts: list[str | None]) -> pa.StructArray:
         """One alignment for each text; see :data:`ALIGNMENT`."""
         spaced = ["" if not text else " " + text for text in texts]
         a = [np.frombuffer(x, "<i4") for x in self._encode_a(spaced)]
         b = [np.frombuffer(x, "<i4") for x in self.b.encode(texts)]
         for i, text in enumerate(spaced):
-            whole = text.encode("utf-8", "replace")
-            if any(b"".join(map(names.__getitem__, ids.tolist())) != whole
-                   for names, ids in ((self.a_bytes, a[i]), (self.b_bytes, b[i]))):
+            size = len(text.encode("utf-8", "replace"))
+            if self.a_sizes[a[i]].sum() != size or self.b.given_back(texts[i]) != text:
                 a[i] = b[i] = a[i][:0]
         n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
         docs = np.arange(len(texts))
@@ -123,7 +137,7 @@ class Aligner:
         labels = np.empty(len(a) + len(b), np.int64)
         a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
         labels[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[a_group]] = a + a_last * len(self.a_bytes)
-        b_label = 2 * len(self.a_bytes) + b + b_last * len(self.b_bytes)
+        b_label = 2 * len(self.a_bytes) + b + b_last * len(self.b_sizes)
         labels[np.arange(len(b)) + np.cumsum(in_a)[b_group]] = b_label
         texts, end = [], 0
         for size in sizes.tolist():
@@ -133,7 +147,7 @@ class Aligner:
 
     def _pairs(self, a, a_group, in_a, b, b_group, in_b, group_doc) -> tuple[np.ndarray, ...]:
         """Document, id of A, id of B and number of links of each different pair, by document."""
-        width = len(self.b_bytes)
+        width = len(self.b_sizes)
         base = group_doc * (len(self.a_bytes) * width)
         wide = in_a * in_b > _WIDE_GROUP
         times = np.where(wide, 0, in_b)[a_group]
@@ -190,7 +204,7 @@ def align(spark: SparkSession, text: Column, tokenizer: str, model: bytes) -> Co
     @F.arrow_udf(ALIGNMENT)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(*shared.value)
-        for batch in in_text_parts(batches, size=4_000_000):
+        for batch in in_text_parts(batches, size=1_500_000):
             yield aligner.align(batch.to_pylist())
         aligner.clear()  # the worker may go on to other work
 
