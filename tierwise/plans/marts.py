@@ -29,7 +29,7 @@ def dim_dates(spark: SparkSession, root: str) -> DataFrame:
     )
     wh = Warehouse.for_job(spark, FROM_BRONZE_TABLES, root)
     wh.write(days, "gold", "dim_dates")
-    return wh.publish("gold", "dim_dates")
+    return spark.table("gold.dim_dates")
 
 
 def _fifth(customers: DataFrame, measure: str, n: int):
@@ -75,8 +75,6 @@ def gold_sales_wide(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per sale for BI tools, read from the published gold tables by name."""
     wh = Warehouse.for_job(spark, FROM_BRONZE_TABLES, root)
     write_gold(Layers(spark, root), wh)
-    for table in ("dim_customers", "dim_products", "fact_sales"):
-        wh.publish("gold", table)
     products = bounded_broadcast(spark.table("gold.dim_products").select(
         "product_key", "product_number", "product_name", "category", "subcategory", "product_line", "product_cost"))
     customers = bounded_broadcast(spark.table("gold.dim_customers").select(
@@ -105,4 +103,4 @@ def product_version_sales(spark: SparkSession, root: str) -> DataFrame:
     )
     written["product_version_sales"] = wh.write(fact, "gold", "product_version_sales", release=False)
     wh.release(*written.values())
-    return wh.publish("gold", "product_version_sales")
+    return spark.table("gold.product_version_sales")

@@ -1,22 +1,39 @@
 """Warehouse storage: versioned Parquet tables under one root folder.
 
-Each write of a table goes to a new version folder.  Readers follow the newest
-release: a small table that names the current version of every table.  Tables
-that belong together are written first and then released together, so a load
-that fails part-way leaves the complete previous set in place.  Nothing is
-deleted; older versions stay until an operator removes them.
+Each write goes to a new version folder.  A table is one or more such folders, so rows
+can be appended without rewriting those that are there.  Readers follow the newest
+release: a small numbered file that names the folders of every table.  Tables that
+belong together are written first and then released together, so a load that fails
+part-way leaves the complete previous set in place.
+
+A release number can be taken once.  A job that finds its number taken reads the newer
+release and adds its own tables to that, so jobs that run at the same time keep each
+other's tables.  A release may also carry marks, such as the last micro-batch of a
+stream: they become known together with the tables, so a replayed load adds nothing.
+
+Nothing is deleted; older versions stay until an operator removes them (see
+:meth:`Warehouse.superseded`).
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierwise.session import shared_dir
 from tierwise.sources import storage
 
+PUBLISHED_LAYERS = ("gold",)
+"""Layers whose tables any query of the session can read as ``layer.table``."""
+
+_WAIT_SECONDS = 0.2
+_WAITS = 50
+
 
 def _version() -> str:
     return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -38,25 +55,81 @@ class Warehouse:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _released(self) -> dict[str, str]:
-        """Version folder of each ``layer/table`` in the newest complete release."""
-        releases = [p for _, p in storage.subdirs(self.spark, f"{self.root}/releases") if storage.is_complete(self.spark, p)]
-        return {r["name"]: r["version"] for r in self.spark.read.parquet(releases[-1]).collect()} if releases else {}
+    # Releases.
+
+    def _newest(self) -> tuple[int, dict]:
+        """Number and contents of the newest release.
+
+        A release that another job is still writing is waited for; one that stays
+        unfinished belongs to a job that died and is passed over."""
+        for last_wait in [False] * _WAITS + [True]:
+            found = storage.files(self.spark, f"{self.root}/releases")
+            for path in reversed(found):
+                try:
+                    return int(found[-1].rsplit("/", 1)[-1].split(".")[0]), json.loads(storage.read_text(self.spark, path))
+                except json.JSONDecodeError:
+                    if not last_wait:
+                        break
+            else:
+                return len(found), {"tables": {}, "marks": {}}
+            time.sleep(_WAIT_SECONDS)
+        raise AssertionError("the last wait returns")
+
+    def release(self, *paths: str, appended: Iterable[str] = (), marks: dict[str, int] | None = None) -> bool:
+        """Make written folders current, all at once.
+
+        Those in ``paths`` replace their tables, those in ``appended`` are added to theirs.
+        With ``marks``, nothing is released and False returned if one of them has already
+        reached its value."""
+        appended = list(appended)
+        while True:
+            number, state = self._newest()
+            if any(state["marks"].get(name, -1) >= value for name, value in (marks or {}).items()):
+                return False
+            tables = dict(state["tables"])
+            for path in paths:
+                tables[self._name(path)] = [path]
+            for path in appended:
+                tables[self._name(path)] = [*tables.get(self._name(path), []), path]
+            text = json.dumps({"tables": tables, "marks": state["marks"] | (marks or {})})
+            if storage.create_text(self.spark, f"{self.root}/releases/{number + 1:010d}.json", text):
+                break
+        for name in sorted({self._name(path) for path in [*paths, *appended]}):
+            layer, table = name.split("/")
+            if layer in PUBLISHED_LAYERS:
+                self.publish(layer, table)
+        return True
+
+    def _name(self, path: str) -> str:
+        return "/".join(path.rstrip("/").split("/")[-3:-1])
+
+    def reached(self, mark: str) -> int | None:
+        """The value that released loads have brought ``mark`` to."""
+        return self._newest()[1]["marks"].get(mark)
+
+    def parts(self, layer: str, table: str) -> list[str]:
+        """Folders of the released table; none if there is no such table."""
+        return self._newest()[1]["tables"].get(f"{layer}/{table}", [])
 
-    def release(self, *paths: str) -> None:
-        """Make the written versions at ``paths`` current, all at once."""
-        written = {"/".join(path.split("/")[-3:-1]): path.split("/")[-1] for path in paths}
-        rows = sorted((self._released() | written).items())
-        folder = f"{self.root}/releases/{_version()}"
-        self.spark.createDataFrame(rows, "name string, version string").coalesce(1).write.parquet(folder)
+    def exists(self, layer: str, table: str) -> bool:
+        return bool(self.parts(layer, table))
 
-    def current(self, layer: str, table: str) -> str | None:
-        """Folder of the released version, or None."""
-        version = self._released().get(f"{layer}/{table}")
-        return version and f"{self.table_dir(layer, table)}/{version}"
+    def superseded(self) -> list[str]:
+        """Version folders that the newest release doesn't name, oldest first.
 
-    def exists(self, layer: str, table: str) -> bool:
-        return self.current(layer, table) is not None
+        They still hold rows that were replaced or erased since.  Once no running query
+        reads them and no load is under way, an operator can delete them."""
+        used = {part for parts in self._newest()[1]["tables"].values() for part in parts}
+        written = [
+            path
+            for layer, layer_path in storage.subdirs(self.spark, self.root) if layer != "releases"
+            for _, table_path in storage.subdirs(self.spark, layer_path)
+            for name, path in storage.subdirs(self.spark, table_path)
+        ]
+        used = {part.split(":", 1)[-1].replace("//", "/") for part in used}
+        return sorted((p for p in written if p.split(":", 1)[-1].replace("//", "/") not in used), key=lambda p: p.rsplit("/", 1)[-1])
+
+    # Tables.
 
     def write(
         self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None, release: bool = True
@@ -73,23 +146,22 @@ class Warehouse:
             self.release(path)
         return path
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The released version of a table."""
-        path = self.current(layer, table)
-        if path is None:
-            raise FileNotFoundError(f"no released version of {layer}.{table} under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def publish_view(self, layer: str, table: str, name: str | None = None) -> DataFrame:
-        """Expose the current version of a table as a temporary view."""
-        df = self.read(layer, table)
-        df.createOrReplaceTempView(name or table)
-        return df
+    def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
+        """The released table; without one, an empty table of ``schema`` if that is given."""
+        parts = self.parts(layer, table)
+        if parts:
+            return (self.spark.read.schema(schema) if schema is not None else self.spark.read).parquet(*parts)
+        if schema is not None:
+            return self.spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"no released version of {layer}.{table} under {self.root}")
 
     def publish(self, layer: str, table: str) -> DataFrame:
-        """Make the current version readable as ``layer.table`` by any query of the session, and read it so."""
+        """Make the released table readable as ``layer.table`` by any query of the session, and read it so.
+
+        Releases renew the names of :data:`PUBLISHED_LAYERS` themselves."""
+        parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in self.parts(layer, table))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{self.current(layer, table)}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {parts}")
         return self.spark.table(f"{layer}.{table}")
 
 
