@@ -32,10 +32,10 @@ FROM_FILES = "from_files"
 FROM_BRONZE_TABLES = "from_bronze_tables"
 
 
-def _counts(spark: SparkSession, rows: list[tuple[tuple[str, ...], str]], names: list[str]) -> DataFrame:
+def _counts(spark: SparkSession, rows: list[tuple[tuple[str, ...], str | list[str]]], names: list[str]) -> DataFrame:
     """Row counts of written tables, one report row each, read lazily from storage."""
     parts = [
-        spark.read.parquet(path).agg(
+        spark.read.parquet(*([path] if isinstance(path, str) else path)).agg(
             *[F.lit(v).alias(n) for v, n in zip(keys, names)], F.count(F.lit(1)).alias("row_count")
         )
         for keys, path in rows
@@ -49,22 +49,32 @@ def read_extract_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # Bronze.
 
-def ingest_extracts(lines: DataFrame, wh: Warehouse, budget: int = ERROR_BUDGET) -> dict[str, str]:
-    """Parse landing lines into the six bronze tables and quarantine rejected lines.
+def write_extracts(lines: DataFrame, wh: Warehouse, budget: int = ERROR_BUDGET) -> dict[str, str]:
+    """Parse landing lines into rows of the six bronze tables, not yet released.
 
-    Returns the written folder of each table.  The classified lines are kept
-    on local disk for the seven writes that read them."""
+    The quarantine gets every rejected line, and the fit lines of refused files, which are
+    held until their file is accepted.  Returns the written folder of each table.  The
+    classified lines are kept on local disk for the writes that read them."""
     classified = extracts.classify_lines(lines).persist(StorageLevel.DISK_ONLY)
     refused = extracts.refused_files(classified, budget).persist()
     try:
         few = bounded_broadcast(refused)
-        written = {"rejected_lines": wh.write(extracts.rejected_lines(classified), "quarantine", "rejected_lines", release=False)}
+        written = {
+            "rejected_lines": wh.write(extracts.rejected_lines(classified), "quarantine", "rejected_lines", release=False),
+            "held_lines": wh.write(extracts.held_lines(classified, few), "quarantine", "held_lines", release=False),
+        }
         for table in BRONZE:
             rows = extracts.accepted_rows(classified, table, budget, refused=few)
             written[table] = wh.write(rows, "bronze", table, release=False)
     finally:
         refused.unpersist()
         classified.unpersist()
+    return written
+
+
+def ingest_extracts(lines: DataFrame, wh: Warehouse, budget: int = ERROR_BUDGET) -> dict[str, str]:
+    """Replace the six bronze tables and the quarantine from landing lines (see :func:`write_extracts`)."""
+    written = write_extracts(lines, wh, budget)
     wh.release(*written.values())
     return written
 
@@ -108,19 +118,29 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # Silver.
 
-def write_silver(layers: Layers, wh: Warehouse, strict: bool = False) -> dict[str, str]:
-    """Write the six silver tables, then run the seven assertions against the
-    written tables.  Failed checks are recorded (and raise with ``strict``)."""
+def write_checks(stored: Layers, wh: Warehouse, strict: bool = False) -> str:
+    """Run the seven assertions over written tables and store the report, not yet released.
+
+    Failed checks are recorded (and raise with ``strict``)."""
+    path = wh.write(silver_assertions(stored), "audit", "quality_checks", release=False)
+    if strict:
+        raise_on_failure(stored.spark.read.parquet(path))
+    return path
+
+
+def write_silver(layers: Layers, wh: Warehouse, strict: bool = False, release: bool = True) -> dict[str, str]:
+    """Write the six silver tables, then check them (see :func:`write_checks`).
+
+    Readers see them at once, or with ``release=False`` when the caller releases them."""
     written = {name: wh.write(layers.silver(name), "silver", name, release=False) for name in SILVER_OF.values()}
     stored = Layers(
         layers.spark, layers.root, layers.as_of, layers.loaded_at,
         bronze={t: layers.bronze(t) for t in BRONZE},
         silver={n: layers.spark.read.parquet(p) for n, p in written.items()},
     )
-    written["quality_checks"] = wh.write(silver_assertions(stored), "audit", "quality_checks", release=False)
-    if strict:
-        raise_on_failure(layers.spark.read.parquet(written["quality_checks"]))
-    wh.release(*written.values())
+    written["quality_checks"] = write_checks(stored, wh, strict)
+    if release:
+        wh.release(*written.values())
     return written
 
 

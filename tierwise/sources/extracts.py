@@ -115,6 +115,12 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
 
 
+def held_lines(classified: DataFrame, refused: DataFrame) -> DataFrame:
+    """The fit lines of ``refused`` files exactly as stored, kept for when the file is accepted."""
+    fit = classified.where(F.col("table_name").isNotNull() & F.col("is_data") & F.col("reason").isNull())
+    return fit.join(refused, fit["path"] == refused["_refused"], "left_semi").select("path", "line_no", "line")
+
+
 def refused_files(classified: DataFrame, budget: int = ERROR_BUDGET) -> DataFrame:
     """Paths of files with more rejected lines than the budget."""
     return (

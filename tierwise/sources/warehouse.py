@@ -75,10 +75,13 @@ class Warehouse:
             time.sleep(_WAIT_SECONDS)
         raise AssertionError("the last wait returns")
 
-    def release(self, *paths: str, appended: Iterable[str] = (), marks: dict[str, int] | None = None) -> bool:
+    def release(
+        self, *paths: str, appended: Iterable[str] = (), adopted: dict[str, str] | None = None, marks: dict[str, int] | None = None,
+    ) -> bool:
         """Make written folders current, all at once.
 
         Those in ``paths`` replace their tables, those in ``appended`` are added to theirs.
+        ``adopted`` names tables (``layer/table``) whose rows lie outside the warehouse and stay there.
         With ``marks``, nothing is released and False returned if one of them has already
         reached its value."""
         appended = list(appended)
@@ -89,6 +92,7 @@ class Warehouse:
             tables = dict(state["tables"])
             for path in paths:
                 tables[self._name(path)] = [path]
+            tables |= {name: [path] for name, path in (adopted or {}).items()}
             for path in appended:
                 tables[self._name(path)] = [*tables.get(self._name(path), []), path]
             text = json.dumps({"tables": tables, "marks": state["marks"] | (marks or {})})
