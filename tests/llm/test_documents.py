@@ -84,3 +84,16 @@ def test_cuts_take_whole_characters_and_leave_replacement_characters(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert kept == {0: texts[0], 1: "before \ufffd  after \ufffd"}
+
+
+def test_stages_keep_extra_columns_and_take_empty_tables(spark, docs, odd):
+    # Column names that operators use themselves, and one with a dot.
+    extra = {name: F.concat(F.lit(f"{name} "), F.col("doc_id").cast("string"))
+             for name in ("_found", "row", "mix_pass", "mix_place", "plan_whole", "kept", "id", "carried", "a.b")}
+    wide = docs.select("*", *[c.alias(name) for name, c in extra.items()])
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, wide, odd)
+        assert kept.columns[: len(wide.columns)] == wide.columns
+        rows = kept.select("doc_id", *[f"`{name}`" for name in extra]).collect()
+        assert rows and all(list(r)[1:] == [f"{name} {r.doc_id}" for name in extra] for r in rows)
+        assert stage(spark, wide.limit(0), odd).collect() == []

@@ -1,11 +1,10 @@
-"""Repeated byte strings across documents, by distributed prefix doubling.
+"""Repeated byte strings across documents, by sorting fingerprints of growing length.
 
 To find every string of ``length`` bytes that also starts earlier, positions get
-the rank of a short prefix, and Spark sorts them by pairs of ranks at growing
-offsets, so that the compared prefix grows to ``length``; what becomes unique on
-the way is dropped.
+the fingerprint of a short piece, and Spark sorts them by fingerprints of growing
+pieces up to ``length``; what becomes unique on the way is dropped.
 
-Doubling over all positions would shuffle many times the text.  Two steps keep
+Sorting all positions each time would shuffle many times the text.  Two steps keep
 the volume near the text's own:
 
 * Each string is represented by its smallest-ranked quarter-length piece.  Equal
@@ -27,12 +26,13 @@ Null text is the empty text.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierwise.llm.batches import in_parts
 from tierwise.llm.fingerprints import Fingerprints, mix
@@ -197,17 +197,22 @@ def _halves(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", whole_characters: bool = False, carry: Sequence[str] = (),
+) -> DataFrame:
     """For every document ``id``: ``n_bytes``, ``spans`` (start and end of every maximal run of bytes that
     are in a string of ``length`` bytes which also starts earlier: in a smaller id, or before in the same text) and
-    the bytes ``kept`` outside them; with ``whole_characters``, without the rest of UTF-8 characters that a span splits."""
+    the bytes ``kept`` outside them; with ``whole_characters``, without the rest of UTF-8 characters that a span splits.
+    The columns named in ``carry`` travel with the texts and come back in the struct ``carried``."""
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    carried = [F.struct(*[docs[f"`{c}`"] for c in carry]).alias("carried")] if carry else []
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"), *carried)
     # Said here, the filter is the same in inner and outer joins below, which then share one shuffle of the texts.
     texts = texts.where("id is not null")
     find, parts = _find_runs(length), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Pieces found 50 times or more in a hundredth of all documents; where a run goes has no effect on the result.
-    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(100)) == 0).mapInArrow(find, _RUN).groupBy("piece").count()
+    bare = texts.select("id", "text")
+    some = bare.where(F.pmod(F.xxhash64("id"), F.lit(100)) == 0).mapInArrow(find, _RUN).groupBy("piece").count()
     common = [r["piece"] for r in some.where("count >= 50").orderBy(F.desc("count")).limit(_COMMON).collect()]
 
     def settle(runs: DataFrame, common: list[int]) -> DataFrame:
@@ -215,7 +220,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
         ranked = runs.repartition(parts, "piece", part).sortWithinPartitions("piece", "text", "id", "run")
         return ranked.mapInArrow(_settle(common), "id long, run long, repeated boolean")
 
-    wide = settle(texts.mapInArrow(find, _RUN), common).checkpoint()
+    wide = settle(bare.mapInArrow(find, _RUN), common).checkpoint()
     open_ = wide.where(~F.col("repeated")).groupBy("id").agg(F.collect_list("run").alias("open"))
     narrow = settle(texts.join(open_, "id").mapInArrow(_narrow(length), _RUN), [])
     marks = wide.where("repeated").union(narrow).groupBy("id").agg(
@@ -224,7 +229,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     positions = marked.where(F.size("open") > 0).mapInArrow(_halves(length), "rank long, next long, id long, start long")
     first = positions.groupBy("rank", "next").agg(F.min(F.struct("id", "start")).alias("first"))
     first = first.select("first.id", "first.start").groupBy("id").agg(F.collect_list("start").alias("first"))
-    return marked.join(first, "id", "left").mapInArrow(_spans(length, whole_characters), "id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>")
+    schema = T.StructType.fromDDL("id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>")
+    for field in texts.schema.fields[2:]:
+        schema.add(field)
+    return marked.join(first, "id", "left").mapInArrow(_spans(length, whole_characters), schema)
 
 
 def _widen(text: bytes, start: int, end: int) -> tuple[int, int]:
@@ -258,8 +266,10 @@ def _spans(length: int, whole_characters: bool):
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 found.append([{"start": a, "end": b} for a, b in spans])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(found, kind)], ["id", "n_bytes", "kept", "spans"])
+            columns = {"id": batch.column("id"), "n_bytes": pa.array(sizes, pa.int64()), "kept": pa.array(kept, pa.binary()), "spans": pa.array(found, kind)}
+            if "carried" in batch.schema.names:
+                columns["carried"] = batch.column("carried")
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
