@@ -1,6 +1,7 @@
 import datetime as dt
 
 from tierwise.schemas import BRONZE, EXTRACT_LINES
+from tierwise.sources.warehouse import Warehouse
 from tierwise.streaming import jobs
 from tierwise.streaming.sinks import read_batches, write_attempt
 
@@ -33,17 +34,33 @@ def lines_stream(spark, folder):
 
 
 def test_landing_stream_survives_restart(spark, scratch_dir):
-    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+    wh = Warehouse(spark, f"{scratch_dir}/warehouse")
+    wh.write(spark.createDataFrame([("loaded before",) + (None,) * 8], SALES), "bronze", "crm_sales_details")
     land_file(spark, landing, "sales_details_000001.csv", [line(i) for i in range(5)] + ["bad"])
     land_file(spark, landing, "sales_details_000002.csv", [line(i) for i in range(5, 8)] + ["bad"] * 11)
-    run(jobs.start_sales_landing(lines_stream(spark, landing), out, ckpt, available_now=True))
-    assert jobs.read_sales_landing(spark, out).count() == 5
+    run(jobs.start_sales_landing(lines_stream(spark, landing), wh, ckpt, available_now=True))
+    assert jobs.read_sales_landing(wh).count() == 5
     land_file(spark, landing, "sales_details_000003.csv", [line(i) for i in range(8, 10)])
-    run(jobs.start_sales_landing(lines_stream(spark, landing), out, ckpt, available_now=True))
-    got = jobs.read_sales_landing(spark, out)
+    run(jobs.start_sales_landing(lines_stream(spark, landing), wh, ckpt, available_now=True))
+    got = jobs.read_sales_landing(wh)
     assert sorted(r.sls_ord_num for r in got.collect()) == [f"SO{i}" for i in [0, 1, 2, 3, 4, 8, 9]]
     assert got.select("path", "line_no").distinct().count() == 7
-    assert jobs.read_sales_quarantine(spark, out).count() == 12
+    assert jobs.read_sales_quarantine(wh).count() == 12
+    assert wh.read("bronze", "crm_sales_details", SALES).count() == 8
+
+
+def test_batches_join_a_table_once_and_its_folders_are_merged(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLDERS_PER_TABLE", 2)
+    wh = Warehouse(spark, scratch_dir)
+    for batch in (0, 1, 1, 2, 0):
+        jobs.append_batch(wh, "s", batch, {("bronze", "t"): spark.range(batch, batch + 1)})
+    assert sorted(r.id for r in wh.read("bronze", "t").collect()) == [0, 1, 2]
+    assert len(wh.parts("bronze", "t")) == 1
+    old = wh.parts("bronze", "t")
+    wh.write(spark.range(9), "bronze", "t")
+    assert not wh.release(wh.write(spark.range(1), "bronze", "t", release=False), merged=old)
+    assert wh.read("bronze", "t").count() == 9
 
 
 def test_replayed_batch_is_read_once(spark, scratch_dir):
@@ -84,10 +101,10 @@ def test_incremental_silver_equals_full_load(spark, scratch_dir, odd):
     bronze = Layers(spark, odd).bronze("crm_sales_details")
     landing = f"{scratch_dir}/landing"
     bronze.repartition(5).write.parquet(landing)
-    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    run(jobs.start_incremental_silver_sales(sales_stream(spark, landing), out, ckpt, available_now=True))
-    run(jobs.start_incremental_silver_sales(sales_stream(spark, landing), out, ckpt, available_now=True))
-    got = sorted_rows(jobs.read_incremental_silver_sales(spark, out).collect())
+    wh, ckpt = Warehouse(spark, f"{scratch_dir}/warehouse"), f"{scratch_dir}/ckpt"
+    run(jobs.start_incremental_silver_sales(sales_stream(spark, landing), wh, ckpt, available_now=True))
+    run(jobs.start_incremental_silver_sales(sales_stream(spark, landing), wh, ckpt, available_now=True))
+    got = sorted_rows(jobs.read_incremental_silver_sales(wh).collect())
     want = sorted_rows(Layers(spark, odd).crm_sales_details.collect())
     assert got == want
 

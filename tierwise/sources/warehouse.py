@@ -76,22 +76,26 @@ class Warehouse:
         raise AssertionError("the last wait returns")
 
     def release(
-        self, *paths: str, appended: Iterable[str] = (), adopted: dict[str, str] | None = None, marks: dict[str, int] | None = None,
+        self, *paths: str, appended: Iterable[str] = (), adopted: dict[str, str] | None = None,
+        merged: Iterable[str] = (), marks: dict[str, int] | None = None,
     ) -> bool:
         """Make written folders current, all at once.
 
         Those in ``paths`` replace their tables, those in ``appended`` are added to theirs.
         ``adopted`` names tables (``layer/table``) whose rows lie outside the warehouse and stay there.
-        With ``marks``, nothing is released and False returned if one of them has already
+        With ``merged``, those in ``paths`` replace just these folders of their tables; nothing is
+        released if one of them is no longer current.  With ``marks``, nothing is released and False returned if one of them has already
         reached its value."""
-        appended = list(appended)
+        appended, merged = list(appended), set(merged)
         while True:
             number, state = self._newest()
             if any(state["marks"].get(name, -1) >= value for name, value in (marks or {}).items()):
                 return False
             tables = dict(state["tables"])
+            if not merged.issubset(part for parts in tables.values() for part in parts):
+                return False
             for path in paths:
-                tables[self._name(path)] = [path]
+                tables[self._name(path)] = [path, *(p for p in tables.get(self._name(path), []) if merged and p not in merged)]
             tables |= {name: [path] for name, path in (adopted or {}).items()}
             for path in appended:
                 tables[self._name(path)] = [*tables.get(self._name(path), []), path]
@@ -150,6 +154,14 @@ class Warehouse:
             self.release(path)
         return path
 
+    def compact(self, layer: str, table: str, above: int = 1) -> bool:
+        """Write a table of more than ``above`` folders into one.  Rows appended meanwhile stay."""
+        parts = self.parts(layer, table)
+        if len(parts) <= above:
+            return False
+        rows = self.spark.read.option("mergeSchema", "true").parquet(*parts)
+        return self.release(self.write(rows, layer, table, release=False), merged=parts)
+
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
         """The released table; without one, an empty table of ``schema`` if that is given."""
         parts = self.parts(layer, table)

@@ -23,6 +23,7 @@ from tierwise.params import ERROR_BUDGET, LOADED_AT
 from tierwise.plans.silver import clean_customers, clean_sales_columns, customer_preference
 from tierwise.schemas import BRONZE, SILVER
 from tierwise.sources import extracts, storage
+from tierwise.sources.warehouse import Warehouse
 from tierwise.streaming.sinks import committed_batches, read_batches, read_latest_batch, write_attempt
 
 SALES = "crm_sales_details"
@@ -45,36 +46,58 @@ REJECTED_LINES = T.StructType(
 )
 
 
+FOLDERS_PER_TABLE = 50
+"""Folders that micro-batches add to a table before it is written into one."""
+
+
+def append_batch(wh: Warehouse, stream: str, batch_id: int, rows: dict[tuple[str, str], DataFrame]) -> bool:
+    """Append one micro-batch to tables of the warehouse, exactly once.
+
+    ``rows`` gives the new rows by layer and table.  They are released together with the
+    number of the batch, so a batch that is replayed after a stop adds nothing (False).
+    ``stream`` names the query; a new checkpoint needs a new name."""
+    mark = f"stream/{stream}"
+    last = wh.reached(mark)
+    if last is not None and last >= batch_id:
+        return False
+    written = [wh.write(df, *table, release=False) for table, df in rows.items()]
+    released = wh.release(appended=written, marks={mark: batch_id})
+    for table in rows:
+        wh.compact(*table, above=FOLDERS_PER_TABLE)
+    return released
+
+
 def start_sales_landing(
-    lines: DataFrame, out: str, checkpoint: str, budget: int = ERROR_BUDGET, available_now: bool = False
+    lines: DataFrame, wh: Warehouse, checkpoint: str, budget: int = ERROR_BUDGET, available_now: bool = False,
+    stream: str = "sales_landing",
 ) -> StreamingQuery:
-    """Append the accepted lines of arriving sales extracts to bronze sales and
+    """Append the accepted lines of arriving sales extracts to the warehouse's bronze sales and
     quarantine the rejected ones.
 
     ``lines`` streams landing files as rows ``(path, line_no, line)``; a file
     arrives whole, so its error budget is judged within one micro-batch.
-    Accepted rows go to ``<out>/bronze``, rejected lines to
-    ``<out>/quarantine``."""
+    Accepted rows keep their file and line number beside the bronze columns."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(extracts.source_table(F.col("path")) == SALES)
         classified = extracts.classify_lines(mine).persist()
         try:
-            write_attempt(extracts.accepted_rows(classified, SALES, budget, keep_position=True), f"{out}/bronze", batch_id)
-            write_attempt(extracts.rejected_lines(classified), f"{out}/quarantine", batch_id)
+            append_batch(wh, stream, batch_id, {
+                ("bronze", SALES): extracts.accepted_rows(classified, SALES, budget, keep_position=True),
+                ("quarantine", "rejected_lines"): extracts.rejected_lines(classified)})
         finally:
             classified.unpersist()
 
     return _writer(lines, checkpoint, available_now).foreachBatch(load).start()
 
 
-def read_sales_landing(spark: SparkSession, out: str) -> DataFrame:
-    """Bronze sales rows loaded so far by :func:`start_sales_landing`."""
-    return read_batches(spark, f"{out}/bronze", BRONZE_SALES_LINES)
+def read_sales_landing(wh: Warehouse) -> DataFrame:
+    """Bronze sales rows that :func:`start_sales_landing` has loaded so far."""
+    return wh.read("bronze", SALES, BRONZE_SALES_LINES).where("path is not null")
 
 
-def read_sales_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/quarantine", REJECTED_LINES)
+def read_sales_quarantine(wh: Warehouse) -> DataFrame:
+    return wh.read("quarantine", "rejected_lines", REJECTED_LINES)
 
 
 # Daily totals.
@@ -114,8 +137,8 @@ def read_dedup_sales(spark: SparkSession, out: str) -> DataFrame:
     return read_parquet_sink(spark, out, BRONZE[SALES])
 
 
-def read_incremental_silver_sales(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet_sink(spark, out, SILVER[SALES])
+def read_incremental_silver_sales(wh: Warehouse) -> DataFrame:
+    return wh.read("silver", SALES, SILVER[SALES])
 
 
 # De-duplication.
@@ -138,13 +161,17 @@ def read_parquet_sink(spark: SparkSession, out: str, schema: T.StructType) -> Da
 # Incremental silver sales.
 
 def start_incremental_silver_sales(
-    sales: DataFrame, out: str, checkpoint: str, loaded_at: dt.datetime = LOADED_AT, available_now: bool = False
+    sales: DataFrame, wh: Warehouse, checkpoint: str, loaded_at: dt.datetime = LOADED_AT, available_now: bool = False,
+    stream: str = "silver_sales",
 ) -> StreamingQuery:
     """Clean each arriving batch of bronze sales as the silver rules do and
-    append it to silver sales; the file sink commits each batch once, and a
-    restart resumes at the first batch not committed."""
+    append it once to the warehouse's silver sales; a restart resumes at the first batch not released."""
     clean = audit_stamp(clean_sales_columns(sales), loaded_at)
-    return _writer(clean, checkpoint, available_now).format("parquet").outputMode("append").start(out)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        append_batch(wh, stream, batch_id, {("silver", SALES): batch})
+
+    return _writer(clean, checkpoint, available_now).foreachBatch(load).start()
 
 
 # Customer upserts.
