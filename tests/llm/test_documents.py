@@ -35,11 +35,26 @@ def test_toxicity_is_learnt_from_few_terms(spark):
     assert scores[0] >= 0.7 > scores[1:].max()
 
 
-def test_shards_are_even_and_gapless(spark, docs, odd):
-    shards = sharding.shard_documents(spark, odd).groupBy("shard").agg(
+@pytest.mark.parametrize("folder, uneven", [("odd", 1.15), ("sf01", 1.05)])
+def test_shards_are_even_and_gapless_and_keep_equal_texts_together(spark, folder, uneven, request):
+    root = request.getfixturevalue(folder)
+    placed = sharding.shard_documents(spark, root).checkpoint()
+    shards = placed.groupBy("shard").agg(
         F.sum("size").alias("size"), F.count("*").alias("n"), F.max("slot").alias("last"), F.countDistinct("slot").alias("slots")).collect()
     assert len(shards) == 16 and all(r["n"] == r["last"] + 1 == r["slots"] for r in shards)
-    assert max(r["size"] for r in shards) < 1.15 * min(r["size"] for r in shards)
+    sizes = [r["size"] for r in shards]
+    assert max(sizes) < uneven * min(sizes)
+    texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    groups = texts.join(placed, "doc_id").groupBy("text").agg(F.sum("size").alias("size"), F.countDistinct("shard").alias("shards"))
+    split = groups.where("shards > 1").collect()
+    assert all(g["size"] > sum(sizes) / 16 for g in split)
+
+
+def test_a_group_larger_than_a_shard_is_dealt_out(spark, scratch_dir):
+    rows = [(i, "same " * 20 if i < 700 else f"other {i} " * 10, "web", None, 1) for i in range(1000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, fixed int").write.parquet(f"{scratch_dir}/documents.parquet")
+    sizes = [r["size"] for r in sharding.shard_documents(spark, scratch_dir).groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 16 and max(sizes) < 1.3 * min(sizes)
 
 
 def test_mixture_repeats_within_the_limit_and_drops_nothing(spark):
