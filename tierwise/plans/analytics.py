@@ -30,7 +30,7 @@ def _month(c: str) -> Column:
 
 def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Orders, lines, quantity and sales amount per order month."""
-    star = Layers(spark, root).star
+    star = Layers(spark, root).report_star
     return star.groupBy(_month("order_date").alias("order_month")).agg(
         F.count_distinct("order_number").alias("orders"),
         _rows().alias("lines"),
@@ -49,7 +49,7 @@ def _levels(names: dict[int, str]) -> Column:
 
 def sales_rollup_category(spark: SparkSession, root: str) -> DataFrame:
     """Lines and sales amount by subcategory, by category and in total."""
-    star = Layers(spark, root).star
+    star = Layers(spark, root).report_star
     out = star.rollup("category", "subcategory").agg(
         _levels({0: "subcategory", 1: "category", 3: "total"}).alias("grouping_level"),
         _rows().alias("lines"),
@@ -60,7 +60,7 @@ def sales_rollup_category(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_cube_gender_marital(spark: SparkSession, root: str) -> DataFrame:
     """Lines and sales amount by resolved gender and marital status, with all subtotals."""
-    star = Layers(spark, root).star
+    star = Layers(spark, root).report_star
     out = star.cube("new_gen", "marital_status").agg(
         _levels({0: "both", 1: "gender", 2: "marital", 3: "total"}).alias("grouping_level"),
         _rows().alias("lines"),
@@ -71,7 +71,7 @@ def sales_cube_gender_marital(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Buying customers, lines and sales amount per customer country."""
-    star = Layers(spark, root).star
+    star = Layers(spark, root).report_star
     return star.groupBy("country").agg(
         F.count_distinct("customer_id").alias("customers"),
         _rows().alias("lines"),
@@ -81,7 +81,7 @@ def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` best-selling product numbers of each category by sales amount."""
-    star = Layers(spark, root).star.where(F.col("product_key").isNotNull())
+    star = Layers(spark, root).report_star.where(F.col("product_number").isNotNull())
     sums = star.groupBy("category", "product_number").agg(total("sales_amount").alias("sales_amount"))
     w = Window.partitionBy("category").orderBy(
         F.coalesce(F.col("sales_amount"), F.lit(0)).desc(), F.col("product_number").asc_nulls_first()
@@ -145,7 +145,7 @@ def age_band(age: Column) -> Column:
 
 def sales_by_age_band(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Customers, lines and sales amount per customer age band at ``as_of``."""
-    star = Layers(spark, root).star
+    star = Layers(spark, root).report_star
     return star.groupBy(age_band(age_in_years(F.col("birthdate"), as_of)).alias("age_band")).agg(
         F.count_distinct("customer_id").alias("customers"),
         _rows().alias("lines"),
@@ -182,7 +182,7 @@ def monthly_running_totals(spark: SparkSession, root: str) -> DataFrame:
 
     The windows run over one row per month, so their single partition holds
     only the months."""
-    star = Layers(spark, root).star.where(F.col("order_date").isNotNull())
+    star = Layers(spark, root).report_star.where(F.col("order_date").isNotNull())
     months = star.groupBy(_month("order_date").alias("order_month")).agg(
         F.coalesce(total("sales_amount"), F.lit(0)).alias("sales_amount")
     )
@@ -198,7 +198,7 @@ def monthly_running_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     """Sales amount per category and year against the year before."""
-    star = Layers(spark, root).star.where(F.col("order_date").isNotNull())
+    star = Layers(spark, root).report_star.where(F.col("order_date").isNotNull())
     yearly = star.groupBy("category", F.year("order_date").alias("order_year")).agg(
         F.coalesce(total("sales_amount"), F.lit(0)).alias("sales_amount")
     )
@@ -227,8 +227,8 @@ PRODUCT_LINE_COLUMNS = {
 def product_line_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Sales amount per order year, one column per product line and one for
     lines without a product."""
-    star = Layers(spark, root).star.where(F.col("order_date").isNotNull())
-    has_product = F.col("product_key").isNotNull()
+    star = Layers(spark, root).report_star.where(F.col("order_date").isNotNull())
+    has_product = F.col("product_number").isNotNull()
     amount = F.col("sales_amount").cast("bigint")
     cols = [
         F.sum(F.when(has_product & (F.col("product_line") == label), amount)).alias(name)

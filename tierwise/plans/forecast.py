@@ -81,7 +81,7 @@ def monthly_revenue_forecast(
 ) -> DataFrame:
     """Sales amount forecast per category for the ``horizon`` months after the
     last month with sales."""
-    monthly = monthly_category_sales(Layers(spark, root).star)
+    monthly = monthly_category_sales(Layers(spark, root).report_star)
     last = monthly.select(F.max("x")).scalar()
     out = _forecast(monthly, last, horizon, window)
     return out.select("category", _month(F.col("x")).alias("forecast_month"), "step",
@@ -91,7 +91,7 @@ def monthly_revenue_forecast(
 def backtest(spark: SparkSession, root: str, holdout: int = HORIZON, window: int = TREND_WINDOW) -> DataFrame:
     """Mean absolute error of the forecast on the last ``holdout`` months of
     history, next to repeating the last observed month."""
-    monthly = monthly_category_sales(Layers(spark, root).star)
+    monthly = monthly_category_sales(Layers(spark, root).report_star)
     cut = monthly.select(F.max("x")).scalar() - holdout
     fc = _forecast(monthly, cut, holdout, window)
     actual = monthly.select(F.col("category").alias("_c"), F.col("x").alias("_ax"), "sales_amount")

@@ -143,15 +143,17 @@ def build_sales_star(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     attributes of their product and customer.
 
     Columns: the fact's, then the product columns without ``product_key``
-    and the customer columns without ``customer_key``.  Each dimension is
+    and the customer columns without ``customer_key``.  Dimension rows without a
+    surrogate key give a star without it.  Each dimension is
     broadcast when its row count allows (see :func:`bounded_broadcast`);
     reports that read the star prune the dimension columns they do not use."""
-    prod = bounded_broadcast(dim_products.select(*STAR_PRODUCT_COLUMNS).withColumnRenamed("product_number", "_pn"))
-    cust = bounded_broadcast(dim_customers.select(*STAR_CUSTOMER_COLUMNS).withColumnRenamed("customer_id", "_cid"))
+    keys = [c for c in ("product_key", "customer_key") if c in dim_products.columns + dim_customers.columns]
+    prod = bounded_broadcast(dim_products.select(*[c for c in STAR_PRODUCT_COLUMNS if c in dim_products.columns]).withColumnRenamed("product_number", "_pn"))
+    cust = bounded_broadcast(dim_customers.select(*[c for c in STAR_CUSTOMER_COLUMNS if c in dim_customers.columns]).withColumnRenamed("customer_id", "_cid"))
     out = sales.join(prod, sales["sls_prd_key"] == prod["_pn"], "left")
     out = out.join(cust, out["sls_cust_id"] == cust["_cid"], "left")
     fact_cols = [
-        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+        F.col("sls_ord_num").alias("order_number"), *keys,
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"), "sls_price",

@@ -111,3 +111,12 @@ class Layers:
         attributes are carried through the same two joins that assign the
         keys instead of joining the fact back to both dimensions."""
         return gold.build_sales_star(self.crm_sales_details, self.dim_products, self.dim_customers)
+
+    @cached_property
+    def report_star(self) -> DataFrame:
+        """The star without surrogate keys, for reports that return none.
+
+        Numbering a dimension sorts and stores all its rows, which these reports don't need."""
+        products = gold.product_rows(self.crm_prd_info, self.erp_px_cat_g1v2)
+        customers = gold.customer_rows(self.crm_cust_info, self.erp_cust_az12, self.erp_loc_a101)
+        return gold.build_sales_star(self.crm_sales_details, products, customers)
