@@ -12,6 +12,8 @@ group larger than a leaf is dealt out, in small pieces.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,9 +112,10 @@ def shard_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFra
     heavy = groups.where(F.col("bytes") > HEAVY_SHARE * total / shards).orderBy("bytes", "group").collect()
     fitting = [g for g in heavy if g["bytes"] <= total / shards]
     chosen, room = place_whole([g["bytes"] for g in fitting], total / shards, shards)
-    fixed = [(g["group"], g["size"], shard) for g, shard in zip(fitting, chosen, strict=True)]
-    fixed += [(g["group"], g["size"], None) for g in heavy if g["bytes"] > total / shards]
-    known = spark.createDataFrame(fixed, "group long, size long, fixed int").withColumn("heavy", F.lit(True))
+    fixed = [{"group": g["group"], "size": g["size"], "fixed": shard} for g, shard in zip(fitting, chosen, strict=True)]
+    fixed += [{"group": g["group"], "size": g["size"], "fixed": None} for g in heavy if g["bytes"] > total / shards]
+    rows = F.from_json(F.lit(json.dumps(fixed)), "array<struct<group:long,size:long,fixed:int>>")
+    known = spark.range(1).select(F.inline(rows)).withColumn("heavy", F.lit(True))
     docs = docs.join(F.broadcast(known), ["group", "size"], "left").withColumn(
         "piece", F.when(F.col("heavy") & F.col("fixed").isNull(), F.xxhash64("doc_id")).otherwise(0)
     ).drop("heavy")
