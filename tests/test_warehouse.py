@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from tierwise.plans import jobs, marts
+from tierwise.plans import jobs, marts, warehouse
 from tierwise.schemas import BRONZE
 from tierwise.sources import storage
 from tierwise.sources.warehouse import Warehouse
@@ -60,3 +60,20 @@ def test_gold_names_follow_every_build(spark, odd, scratch_dir):
     assert wide.count() == spark.table("gold.fact_sales").count() > 20
     built = {r.table_name: r.row_count for r in jobs.build_gold(spark, scratch_dir).collect()}
     assert built == {t: spark.table(f"gold.{t}").count() for t in built}
+
+
+def test_a_dimension_is_refreshed_alone_while_its_keys_stay(spark, odd, scratch_dir):
+    for table, schema in BRONZE.items():
+        rows = spark.read.schema(schema).parquet(f"{odd}/{table}.parquet")
+        (rows.where("cst_id > 20 or cst_id is null") if table == "crm_customer_info" else rows).write.parquet(f"{scratch_dir}/{table}.parquet")
+    wh = Warehouse.for_job(spark, jobs.FROM_BRONZE_TABLES, scratch_dir)
+    warehouse.fact_sales(spark, scratch_dir)
+    fact = wh.parts("gold", "fact_sales")
+    before = warehouse.dim_customers(spark, scratch_dir).count()
+    assert wh.parts("gold", "fact_sales") == fact
+    spark.createDataFrame([(1, "CU0", "A", "B", "S", "F", None)], BRONZE["crm_customer_info"]).write.mode("append").parquet(
+        f"{scratch_dir}/crm_customer_info.parquet")
+    assert warehouse.dim_customers(spark, scratch_dir).count() == before + 1
+    assert wh.parts("gold", "fact_sales") != fact
+    keys = spark.table("gold.dim_customers").select("customer_key")
+    assert spark.table("gold.fact_sales").where("customer_key is not null").join(keys, "customer_key", "left_anti").isEmpty()

@@ -29,6 +29,27 @@ def _stored_gold(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.table(table)
 
 
+_DIMENSION_KEYS = {"dim_customers": ("customer_key", "customer_id"), "dim_products": ("product_key", "product_number")}
+
+
+def _stored_dimension(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Refresh one dimension, publish it by name and read it.
+
+    The fact is keyed by its dimensions.  If the refreshed one gives a row another key than
+    the stored one does, the gold tables are refreshed together instead."""
+    wh = Warehouse.for_job(spark, FROM_BRONZE_TABLES, root)
+    layers, keys = Layers(spark, root), _DIMENSION_KEYS[table]
+    path = wh.write(layers.gold(table), "gold", table, release=False)
+    new = spark.read.parquet(path)
+    if wh.exists("gold", "fact_sales"):
+        old = wh.read("gold", table)
+        if old.count() != new.count() or not old.select(*keys).exceptAll(new.select(*keys)).isEmpty():
+            return _stored_gold(spark, root, table)
+    wh.release(path)
+    new.createOrReplaceTempView(table)
+    return spark.table(table)
+
+
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
     """Silver ``crm_cust_info``: one cleaned record per CRM customer id."""
     return _stored_silver(spark, root, "crm_cust_info")
@@ -61,12 +82,12 @@ def silver_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """Gold customer dimension."""
-    return _stored_gold(spark, root, "dim_customers")
+    return _stored_dimension(spark, root, "dim_customers")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Gold product dimension (current versions)."""
-    return _stored_gold(spark, root, "dim_products")
+    return _stored_dimension(spark, root, "dim_products")
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
