@@ -25,7 +25,6 @@ Null text is the empty text.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
