@@ -94,3 +94,22 @@ def test_search_ranks_all_that_it_met_in_double_precision():
     }])
     found = pa.Table.from_batches(vector_search._search(5, 96)(iter([shard])))
     assert found.column("vec_id").to_pylist() == [0, 1, 2, 3, 4]
+
+
+def test_stored_codes_estimate_inner_products_within_their_bound():
+    draw = np.random.default_rng(8)
+    base = draw.standard_normal((200, 64))
+    vectors = np.vstack([base, base + draw.uniform(0.1, 0.5, (200, 1)) * draw.standard_normal((200, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = pa.table(near_vectors.encode(unit))
+    errors, exact = near_vectors.estimates(table) - unit @ unit.T, unit @ unit.T
+    assert abs(errors.mean()) < 0.002 and abs(errors[exact > 0.9].mean()) < 0.01
+    possible = near_vectors.possible(table)
+    assert possible[exact >= near_vectors.THRESHOLD].all() and possible[exact < 0.5].mean() < 0.001
+
+
+def test_near_vectors_of_several_lengths_and_extreme_sizes(spark):
+    rows = [[1e200, 1e200], [1e-200, 1e-200], [1.0], [5.0], [-1.0], [1.0, 1.0, 0.0], [1.0, 1.0, 0.01], None, [], [None, 1.0]]
+    vectors = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = _rows(near_vectors.link_vectors(vectors), "vec_id")
+    assert [found[i]["component_id"] for i in range(len(rows))] == [0, 0, 2, 2, 4, 5, 5, 7, 8, 9]

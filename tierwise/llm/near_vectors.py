@@ -2,8 +2,10 @@
 
 A random rotation turns each unit vector into one bit per dimension.  With the
 stored correction factor (how well the bits represent the vector), the code
-gives an unbiased estimate of an inner product and a bound on its error.  Only
-pairs whose bound reaches the threshold are recomputed, in double precision.
+gives an unbiased estimate of an inner product and a bound on its error.  Codes
+and factors are computed once per vector, and candidates are first compared by
+them alone.  Only vectors with a pair whose bound reaches the threshold are
+fetched, and only such pairs are recomputed, in double precision.
 
 Groups of bits from several rotations put vectors into candidate buckets, as
 many as the wanted recall at the threshold takes.  Equal vectors are compared
@@ -47,23 +49,56 @@ def band_shape(n: int, threshold: float = THRESHOLD, recall: float = RECALL) ->
 def _units(vectors: pa.Array) -> np.ndarray:
     flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     matrix = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def close_pairs(unit: np.ndarray, wanted: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
-    """Which of the wanted pairs have a cosine of at least ``threshold``."""
-    dims = unit.shape[1]
-    rotated = unit @ rotations(dims, 1).T
-    signs = np.where(rotated > 0, 1.0, -1.0) / math.sqrt(dims)
-    factor = (signs * rotated).sum(axis=1)  # the code's inner product with its vector
-    estimate = (signs / factor[:, None]) @ rotated.T
-    error = _SURE * np.sqrt((1 - factor**2) / factor**2 / max(1, dims - 1))
-    left, right = np.nonzero(wanted & (estimate + error[:, None] >= threshold))
-    out = np.zeros(wanted.shape, bool)
-    for at in range(0, len(left), 100_000):
-        i, j = left[at : at + 100_000], right[at : at + 100_000]
-        out[i, j] = np.einsum("ij,ij->i", unit[i], unit[j]) >= threshold
-    return out | out.T
+def encode(unit: np.ndarray) -> dict[str, list]:
+    """What is stored for each vector: one sign bit per rotated dimension (``code``), the code's inner
+    product with its vector (``factor``), and the rotated vector in steps of ``step`` (``levels``, a byte each)."""
+    rotated = unit @ rotations(unit.shape[1], 1).T
+    step = np.abs(rotated).max(axis=1) / 127
+    return {
+        "code": [row.tobytes() for row in np.packbits(rotated > 0, axis=1)],
+        "factor": np.abs(rotated).sum(axis=1) / math.sqrt(unit.shape[1]),
+        "levels": [row.tobytes() for row in np.rint(rotated / step[:, None]).astype(np.int8)],
+        "step": step,
+    }
+
+
+CODES = "code binary, factor double, levels binary, step double"
+
+
+def estimates(table: pa.Table) -> np.ndarray:
+    """Inner product of each pair of stored vectors: one side's code with the other's levels, over the code's factor."""
+    levels = np.frombuffer(b"".join(table.column("levels").to_pylist()), np.int8).reshape(len(table), -1)
+    packed = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(len(table), -1)
+    signs = np.unpackbits(packed, axis=1, count=levels.shape[1]).astype(np.float32) * 2 - 1
+    scale = table.column("step").to_numpy() / math.sqrt(levels.shape[1])
+    return (signs @ levels.T.astype(np.float32)) * scale / table.column("factor").to_numpy()[:, None]
+
+
+def possible(table: pa.Table, threshold: float = THRESHOLD) -> np.ndarray:
+    """Pairs of stored vectors whose confidence bound reaches ``threshold``.
+
+    A code's error is perpendicular to its vector and of random direction, so it moves the estimate of
+    a pair at the threshold by a known spread; rounding to levels moves it by half a step a dimension at most."""
+    dims = len(table.column("levels")[0].as_py())
+    factor, step = table.column("factor").to_numpy(), table.column("step").to_numpy()
+    spread = np.sqrt(np.maximum(0, 1 - factor**2) * (1 - threshold**2) / max(1, dims - 1))
+    slack = (_SURE * spread[:, None] + math.sqrt(dims) / 2 * step) / factor[:, None]
+    near = estimates(table) + slack >= threshold
+    return near & near.T
+
+
+def _survivors(threshold: float):
+    """For ``mapInArrow`` after :func:`buckets.by_tile`: the rows that have a possible partner in their tile."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in buckets.groups(batches):
+            some = (possible(table, threshold) & buckets.pairs_across(table.column("side").to_numpy())).any(axis=1)
+            yield from table.select(["tile", "side", "bucket", "id"]).filter(pa.array(some)).to_batches()
+
+    return run
 
 
 def link_vectors(
@@ -82,27 +117,32 @@ def link_vectors(
     ).select("same", "label", "dims", F.col("v.vec_id").alias("id"), F.col("v.embedding").alias("embedding"), "weight").checkpoint()
     bits, bands = band_shape(classes.count(), threshold, recall)
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dims = batch.column("dims").to_numpy()
             for d in np.unique(dims):
                 own = batch.filter(pa.array(dims == d))
+                unit = _units(own.column("embedding"))
                 planes = rotations(int(d), math.ceil(bits * bands / d))[: bits * bands]
-                on = (_units(own.column("embedding")) @ planes.T > 0).reshape(-1, bands, bits)
-                code = on @ (1 << np.arange(bits))
-                yield pa.RecordBatch.from_pydict({
-                    "group": np.repeat(own.column("group").to_numpy(), bands), "band": np.tile(np.arange(bands), len(own)),
-                    "code": code.ravel(), "id": np.repeat(own.column("id").to_numpy(), bands),
-                })
+                keys = (unit @ planes.T > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))
+                yield pa.RecordBatch.from_pydict(
+                    {"id": own.column("id"), "group": own.column("group"), "keys": list(keys), **encode(unit)})
 
     hashed = classes.select("id", "embedding", "dims", F.xxhash64("label", "dims").alias("group"))
-    members = hashed.mapInArrow(assign, "group long, band long, code long, id long")
-    members = buckets.distinct_buckets(members.select(F.xxhash64("group", "band", "code").alias("bucket"), "id")).checkpoint()
+    stored = hashed.mapInArrow(store, f"id long, group long, keys array<long>, {CODES}").checkpoint()
+    members = stored.select("id", "group", F.posexplode("keys").alias("band", "key"))
+    members = buckets.distinct_buckets(members.select(F.xxhash64("group", "band", "key").alias("bucket"), "id")).checkpoint()
+    codes = stored.drop("group", "keys")
+    near = buckets.by_tile(buckets.tiles(members, _BLOCK).join(codes, "id")).mapInArrow(
+        _survivors(threshold), "tile long, side long, bucket long, id long")
     lists = members.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
-    payload = classes.select("id", "embedding", "weight").join(lists, "id")
-    rows = buckets.by_tile(buckets.tiles(members, _BLOCK).join(payload, "id"))
-    compare = lambda table, wanted: close_pairs(_units(table.column("embedding")), wanted, threshold)
-    found = rows.mapInArrow(buckets.linked(compare), buckets.LINKS).checkpoint()
+    payload = classes.select("id", "embedding", "weight").join(codes, "id").join(lists, "id")
+
+    def compare(table: pa.Table, wanted: np.ndarray) -> np.ndarray:
+        unit = _units(table.column("embedding"))
+        return wanted & possible(table, threshold) & (unit @ unit.T >= threshold)
+
+    found = buckets.by_tile(near.join(payload, "id")).mapInArrow(buckets.linked(compare), buckets.LINKS).checkpoint()
     known = usable.select("vec_id", "same").join(buckets.summarize(found, classes), "same").drop("same")
     return every.select("vec_id").join(known, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
