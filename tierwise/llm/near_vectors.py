@@ -71,11 +71,11 @@ CODES = "code binary, factor double, levels binary, step double"
 
 def estimates(table: pa.Table) -> np.ndarray:
     """Inner product of each pair of stored vectors: one side's code with the other's levels, over the code's factor."""
-    levels = np.frombuffer(b"".join(table.column("levels").to_pylist()), np.int8).reshape(len(table), -1)
+    levels = np.frombuffer(b"".join(table.column("levels").to_pylist()), np.int8).reshape(len(table), -1).astype(np.float32)
     packed = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(len(table), -1)
     signs = np.unpackbits(packed, axis=1, count=levels.shape[1]).astype(np.float32) * 2 - 1
-    scale = table.column("step").to_numpy() / math.sqrt(levels.shape[1])
-    return (signs @ levels.T.astype(np.float32)) * scale / table.column("factor").to_numpy()[:, None]
+    factor, step = (table.column(c).to_numpy().astype(np.float32)[:, None] for c in ("factor", "step"))
+    return (signs / factor) @ (levels * (step / math.sqrt(levels.shape[1]))).T
 
 
 def possible(table: pa.Table, threshold: float = THRESHOLD) -> np.ndarray:
@@ -86,8 +86,8 @@ def possible(table: pa.Table, threshold: float = THRESHOLD) -> np.ndarray:
     dims = len(table.column("levels")[0].as_py())
     factor, step = table.column("factor").to_numpy(), table.column("step").to_numpy()
     spread = np.sqrt(np.maximum(0, 1 - factor**2) * (1 - threshold**2) / max(1, dims - 1))
-    slack = (_SURE * spread[:, None] + math.sqrt(dims) / 2 * step) / factor[:, None]
-    near = estimates(table) + slack >= threshold
+    slack = (_SURE * spread + math.sqrt(dims) / 2 * step.max()) / factor + 1e-5
+    near = estimates(table) >= (threshold - slack).astype(np.float32)[:, None]
     return near & near.T
 
 
