@@ -199,22 +199,29 @@ def build_gold(spark: SparkSession, root: str, as_of: dt.date = AS_OF, loaded_at
 
 # Everything.
 
-def refresh_warehouse(
-    spark: SparkSession, root: str, as_of: dt.date = AS_OF, loaded_at: dt.datetime = LOADED_AT,
-    budget: int = ERROR_BUDGET,
-) -> DataFrame:
-    """Landing extracts to gold in one job: bronze load (with quarantine),
-    silver load with checks, gold build.  Reports every table's rows."""
-    wh = Warehouse.for_job(spark, FROM_EXTRACTS, root)
-    bronze_written = ingest_extracts(read_extract_lines(spark, root), wh, budget)
+def refresh(
+    wh: Warehouse, lines: DataFrame, as_of: dt.date = AS_OF, loaded_at: dt.datetime = LOADED_AT, budget: int = ERROR_BUDGET
+) -> dict[tuple[str, str], str]:
+    """Replace every layer of a warehouse from landing lines; returns the folder of each (layer, table)."""
+    spark = wh.spark
+    bronze_written = ingest_extracts(lines, wh, budget)
     bronze = {t: spark.read.parquet(bronze_written[t]) for t in BRONZE}
     silver_written = write_silver(Layers(spark, None, as_of, loaded_at, bronze=bronze), wh)
     stored = Layers(spark, None, as_of, loaded_at, bronze=bronze,
                     silver={n: spark.read.parquet(silver_written[n]) for n in SILVER_OF.values()})
     gold_written = write_gold(stored, wh)
-    rows = (
-        [(("bronze", t), bronze_written[t]) for t in BRONZE]
-        + [(("silver", n), silver_written[n]) for n in SILVER_OF.values()]
-        + [(("gold", g), gold_written[g]) for g in ("dim_customers", "dim_products", "fact_sales")]
+    return (
+        {("bronze", t): bronze_written[t] for t in BRONZE}
+        | {("silver", n): silver_written[n] for n in SILVER_OF.values()}
+        | {("gold", g): gold_written[g] for g in ("dim_customers", "dim_products", "fact_sales")}
     )
-    return _counts(spark, rows, ["layer", "table_name"])
+
+
+def refresh_warehouse(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, loaded_at: dt.datetime = LOADED_AT,
+    budget: int = ERROR_BUDGET,
+) -> DataFrame:
+    """Landing extracts to gold in one job: bronze load (with quarantine),
+    silver load with checks, gold build.  Reports every table's rows."""
+    written = refresh(Warehouse.for_job(spark, FROM_EXTRACTS, root), read_extract_lines(spark, root), as_of, loaded_at, budget)
+    return _counts(spark, list(written.items()), ["layer", "table_name"])

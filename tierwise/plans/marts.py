@@ -12,6 +12,7 @@ from tierwise.operators.keys import surrogate_key
 from tierwise.plans import gold
 from tierwise.plans.jobs import FROM_BRONZE_TABLES, write_gold
 from tierwise.plans.layers import Layers
+from tierwise.plans.recommendations import basket_pairs
 from tierwise.session import shared_dir
 from tierwise.sources.warehouse import Warehouse, scratch_table
 
@@ -62,8 +63,7 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     sales = Layers(spark, root).crm_sales_details.where("sls_ord_num is not null and sls_prd_key is not null")
     items = scratch_table(sales.select(F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product")).distinct(), "baskets")
     n = items.select("order").distinct().count()
-    a, b = items.withColumnRenamed("product", "product_a"), items.withColumnRenamed("product", "product_b")
-    pairs = a.join(b, "order").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    pairs = basket_pairs(items).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
     orders = items.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
     for side in "ab":
         pairs = pairs.join(bounded_broadcast(orders.toDF(f"product_{side}", f"orders_{side}")), f"product_{side}")
