@@ -2,13 +2,13 @@
 
 import pytest
 
-from tierwise.plans import analytics, audits, checks, consistency, jobs, marts, operator_runs, recommendations, warehouse
+from tierwise.plans import analytics, audits, checks, consistency, exports, jobs, marts, operator_runs, recommendations, warehouse
 from tierwise.plans.layers import Layers
 from tierwise.plans.sql import available
 
 from tests.compare import assert_matches_reference
 
-MODULES = (warehouse, checks, audits, analytics, jobs, operator_runs, marts, consistency, recommendations)
+MODULES = (warehouse, checks, audits, analytics, jobs, operator_runs, marts, consistency, exports, recommendations)
 INTERMEDIATE = {"landing_lines", "star", "warehouse_row_counts"}
 
 

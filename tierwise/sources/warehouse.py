@@ -139,13 +139,17 @@ class Warehouse:
 
     # Tables.
 
+    def new_folder(self, layer: str, table: str) -> str:
+        """A folder for the next version of a table that a caller writes itself and then releases."""
+        return f"{self.table_dir(layer, table)}/{_version()}"
+
     def write(
         self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None, release: bool = True
     ) -> str:
         """Write ``df`` as the next version of a table and return its folder.
 
         Without ``release``, readers see it only after :meth:`release`."""
-        path = f"{self.table_dir(layer, table)}/{_version()}"
+        path = self.new_folder(layer, table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
