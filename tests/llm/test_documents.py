@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,16 @@ def test_toxicity_is_learnt_from_few_terms(spark):
     assert scores[0] >= 0.7 > scores[1:].max()
 
 
+def test_mislabelled_texts_lower_the_trust_in_labels_not_in_votes():
+    # Three voters that agree on every text, and labels of which each tenth is wrong.
+    truth = np.arange(400) % 4 == 0
+    wrong = np.arange(400) % 10 == 3
+    fired = truth[:, None] & (np.arange(400)[:, None] % np.array([5, 7, 11]) != 1)
+    posterior = toxicity.label_model(fired, (truth ^ wrong).astype(int))
+    voted = fired.sum(axis=1) > 1
+    assert posterior[voted].min() > 0.9 and posterior[~truth & ~wrong].max() < 0.1
+
+
 @pytest.mark.parametrize("folder, uneven", [("odd", 1.15), ("sf01", 1.05)])
 def test_shards_are_even_and_gapless_and_keep_equal_texts_together(spark, folder, uneven, request):
     root = request.getfixturevalue(folder)

@@ -33,7 +33,6 @@ SAMPLE_TEXTS = 5_000
 MAX_TERMS = 96
 THRESHOLD = 0.7
 
-_LABEL_ODDS = np.log(0.95 / 0.05)
 _PREFIXES = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = {
@@ -84,16 +83,17 @@ class Voters:
 
 
 def _features(votes: np.ndarray, n_terms: int) -> np.ndarray:
-    terms = votes[:, :n_terms]
+    """A term counts at most three times, so that one word repeated all over a text doesn't decide alone."""
+    terms = np.minimum(votes[:, :n_terms], 3)
     total = terms.sum(axis=1, keepdims=True)
-    return np.hstack([np.ones_like(total), np.minimum(terms, 3), votes[:, n_terms:], np.log1p(total), total > 0])
+    return np.hstack([np.ones_like(total), terms, votes[:, n_terms:], np.log1p(total), total > 0])
 
 
 def label_model(fired: np.ndarray, labels: np.ndarray, steps: int = 20) -> np.ndarray:
     """Posterior probability of the toxic label for each row of votes (0 or 1).
 
-    The given ``labels`` are one more voter, of fixed reliability: they tell the
-    two classes apart, and agreement between voters decides the rest."""
+    The given ``labels`` are one more voter.  They tell the two classes apart at the
+    start; how far they can be trusted is then estimated like for every other voter."""
     prior, posterior = labels.mean(), labels.astype(float)
     for _ in range(steps):
         rates = [(w @ fired + 0.5) / (w.sum() + 1) for w in (1 - posterior, posterior)]
@@ -104,7 +104,9 @@ def label_model(fired: np.ndarray, labels: np.ndarray, steps: int = 20) -> np.nd
         share = 1 / (1 + np.where(correlation > 0.1, correlation, 0).sum(axis=1))
         on = share * np.log(rates[1] / rates[0])
         off = share * np.log((1 - rates[1]) / (1 - rates[0]))
-        odds = np.log(prior / (1 - prior)) + np.where(labels == 1, _LABEL_ODDS, -_LABEL_ODDS) + fired @ on + (1 - fired) @ off
+        clean, toxic = [(w @ labels + 0.5) / (w.sum() + 1) for w in (1 - posterior, posterior)]
+        given = np.where(labels == 1, np.log(toxic / clean), np.log((1 - toxic) / (1 - clean)))
+        odds = np.log(prior / (1 - prior)) + given + fired @ on + (1 - fired) @ off
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
