@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.aggregates import total
 from tierwise.operators.joins import bounded_broadcast
+from tierwise.operators.validity import join_valid_on
 from tierwise.params import AS_OF
 from tierwise.plans import gold
 from tierwise.plans.layers import Layers
@@ -280,22 +281,12 @@ def sales_with_version_cost(spark: SparkSession, root: str) -> DataFrame:
     """Each sales line with the product version valid on its order date and
     the margin at that version's cost.
 
-    The equi-join on product number carries the date range as an extra
-    condition; product versions are few per number, so a popular product does
-    not multiply work."""
+    A product with very many versions is spread over many tasks by order date."""
     b = Layers(spark, root)
-    sales = b.crm_sales_details.drop("dwh_create_date")
-    versions = b.crm_prd_info.select(
-        F.col("prd_key").alias("_key"), F.col("prd_start_dt").alias("_start"),
-        F.col("prd_end_dt").alias("_end"), "prd_id", "prd_cost",
-    )
-    versions = bounded_broadcast(versions, 5_000_000)
-    cond = (
-        (sales["sls_prd_key"] == versions["_key"])
-        & (sales["sls_order_dt"] >= versions["_start"])
-        & (versions["_end"].isNull() | (sales["sls_order_dt"] <= versions["_end"]))
-    )
-    out = sales.join(versions, cond, "left").drop("_key", "_start", "_end")
+    versions = b.crm_prd_info.select("prd_key", "prd_start_dt", "prd_end_dt", "prd_id", "prd_cost")
+    out = join_valid_on(
+        b.crm_sales_details.drop("dwh_create_date"), versions,
+        ("sls_prd_key", "prd_key"), "sls_order_dt", ("prd_start_dt", "prd_end_dt"))
     margin = F.col("sls_sales").cast("bigint") - F.col("sls_quantity").cast("bigint") * F.col("prd_cost").cast("bigint")
     return out.withColumn("margin", margin)
 

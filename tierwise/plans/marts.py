@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierwise.operators.aggregates import total
 from tierwise.operators.joins import bounded_broadcast
 from tierwise.operators.keys import surrogate_key
+from tierwise.operators.validity import join_valid_on
 from tierwise.plans import gold
 from tierwise.plans.jobs import FROM_BRONZE_TABLES, write_gold
 from tierwise.plans.layers import Layers
@@ -90,11 +91,11 @@ def product_version_sales(spark: SparkSession, root: str) -> DataFrame:
     b, wh = Layers(spark, root), Warehouse.for_job(spark, FROM_BRONZE_TABLES, root)
     written = write_gold(b, wh, release=False)
     written["product_versions"] = wh.write(gold.build_product_versions(b.crm_prd_info, b.erp_px_cat_g1v2), "gold", "product_versions", release=False)
-    versions = bounded_broadcast(spark.read.parquet(written["product_versions"]).select(
-        "product_key", "product_number", "start_date", "end_date", "product_cost"))
+    versions = spark.read.parquet(written["product_versions"]).select(
+        "product_key", "product_number", "start_date", "end_date", "product_cost")
     customers = bounded_broadcast(spark.read.parquet(written["dim_customers"]).select("customer_key", "customer_id"))
-    valid = F.expr("sls_prd_key = product_number and sls_order_dt >= start_date and (end_date is null or sls_order_dt <= end_date)")
-    lines = b.crm_sales_details.join(versions, valid, "left").join(customers, F.expr("sls_cust_id = customer_id"), "left")
+    dated = join_valid_on(b.crm_sales_details, versions, ("sls_prd_key", "product_number"), "sls_order_dt", ("start_date", "end_date"))
+    lines = dated.join(customers, F.expr("sls_cust_id = customer_id"), "left")
     fact = lines.select(
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key", F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
