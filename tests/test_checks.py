@@ -1,9 +1,15 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tierwise.operators import quality
 from tierwise.plans.checks import silver_assertions
+from tierwise.plans.jobs import write_silver
 from tierwise.plans.layers import Layers
-from tierwise.schemas import BRONZE
+from tierwise.schemas import BRONZE, SILVER_OF
+from tierwise.sources.tables import read_table
+from tierwise.sources.warehouse import Warehouse
 
 
 def one(df):
@@ -66,6 +72,17 @@ def test_seven_assertions_all_run(spark):
     assert all(r.passed for k, r in report.items() if k[0] != "sum_reconciles")
 
 
+@pytest.mark.parametrize("folder", ["odd", "empty"])
+def test_checks_while_writing_equal_checks_of_stored_tables(spark, odd, scratch_dir, folder):
+    bronze = {t: read_table(spark, odd, t, BRONZE[t]).where(F.lit(folder == "odd")) for t in BRONZE}
+    wh = Warehouse(spark, scratch_dir)
+    written = write_silver(Layers(spark, bronze=bronze), wh)
+    stored = Layers(spark, bronze=bronze, silver={n: spark.read.parquet(written[n]) for n in SILVER_OF.values()})
+    taken = wh.read("audit", "quality_checks")
+    assert taken.count() == 7
+    assert sorted(map(repr, taken.collect())) == sorted(map(repr, silver_assertions(stored).select(*taken.columns).collect()))
+
+
 def test_strict_mode_raises(spark):
     report = spark.createDataFrame([("c", "t", "x", 1, 2, False)], "check_name string, table_name string, column_name string, expected bigint, actual bigint, passed boolean")
     try:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.aggregates import total
@@ -57,6 +57,27 @@ def measure_report(
     )
 
 
+def observe_figures(df: DataFrame, figures: Sequence[Figure]) -> tuple[DataFrame, Observation]:
+    """``df`` with ``figures`` taken from its rows while an action reads them."""
+    taken = Observation()
+    return df.observe(taken, *[f.expr.cast("bigint").alias(f"_f{i}") for i, f in enumerate(figures)]), taken
+
+
+def observed_report(
+    spark: SparkSession,
+    observed: Sequence[tuple[Observation, Sequence[Figure]]],
+    key_names: Sequence[str],
+    sides: Sequence[str],
+) -> DataFrame:
+    """The report of :func:`measure_report` from observed figures, once the actions that take them are done."""
+    cells: dict[tuple[str, ...], dict[str, int | None]] = {}
+    for taken, figures in observed:
+        for i, f in enumerate(figures):
+            cells.setdefault(f.keys, {})[f.side] = taken.get[f"_f{i}"]
+    schema = ", ".join([f"{n} string" for n in key_names] + [f"{s} bigint" for s in sides])
+    return spark.createDataFrame([(*keys, *map(values.get, sides)) for keys, values in cells.items()], schema)
+
+
 def equal_or_false(a: str, b: str) -> Column:
     """True only when both figures are non-NULL and equal."""
     return F.coalesce(F.col(a) == F.col(b), F.lit(False))

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.aggregates import total
-from tierwise.operators.quality import Figure, equal_or_false, measure_report, null_count, outside_domain, raise_on_failure
+from tierwise.operators.quality import (
+    Figure,
+    equal_or_false,
+    measure_report,
+    null_count,
+    observe_figures,
+    observed_report,
+    outside_domain,
+    raise_on_failure,
+)
 from tierwise.plans.layers import Layers
 from tierwise.schemas import (
     GENDER_DOMAIN,
@@ -17,15 +26,14 @@ from tierwise.schemas import (
 )
 
 CHECK_KEYS = ["check_name", "table_name", "column_name"]
+
+
 def _rows():
     return F.count(F.lit(1))
 
 
-def silver_assertions(layers: Layers) -> DataFrame:
-    """The seven load assertions: row parity of sales and locations, non-NULL
-    customer ids and order numbers, decoded customer codes, and reconciled
-    sales totals.  Five table scans in all; every check runs whatever fails."""
-    cust, sales, loc = layers.crm_cust_info, layers.crm_sales_details, layers.erp_loc_a101
+def assertion_figures() -> dict[str, list[Figure]]:
+    """The figures of the seven load assertions, by the bronze or silver table they are taken from."""
     parity_sales = ("row_parity", "crm_sales_details", "*")
     parity_loc = ("row_parity", "erp_loc_a101", "*")
     nn_cust = ("not_null", "crm_cust_info", "cst_id")
@@ -34,32 +42,65 @@ def silver_assertions(layers: Layers) -> DataFrame:
     dom_g = ("domain", "crm_cust_info", "cst_gndr")
     recon = ("sum_reconciles", "crm_sales_details", "sls_sales")
     zero = F.lit(0)
-    figures = [
-        (layers.bronze("crm_sales_details"), [
+    return {
+        "bronze.crm_sales_details": [
             Figure(parity_sales, "expected", _rows()),
             Figure(recon, "expected", total("sls_sales")),
-        ]),
-        (sales, [
+        ],
+        "silver.crm_sales_details": [
             Figure(parity_sales, "actual", _rows()),
             Figure(nn_sales, "expected", zero),
             Figure(nn_sales, "actual", null_count("sls_ord_num")),
             Figure(recon, "actual", total("sls_sales")),
-        ]),
-        (layers.bronze("erp_customer_location_a101"), [Figure(parity_loc, "expected", _rows())]),
-        (loc, [Figure(parity_loc, "actual", _rows())]),
-        (cust, [
+        ],
+        "bronze.erp_customer_location_a101": [Figure(parity_loc, "expected", _rows())],
+        "silver.erp_loc_a101": [Figure(parity_loc, "actual", _rows())],
+        "silver.crm_cust_info": [
             Figure(nn_cust, "expected", zero),
             Figure(nn_cust, "actual", null_count("cst_id")),
             Figure(dom_ms, "expected", zero),
             Figure(dom_ms, "actual", outside_domain("cst_marital_status", MARITAL_STATUS_DOMAIN)),
             Figure(dom_g, "expected", zero),
             Figure(dom_g, "actual", outside_domain("cst_gndr", GENDER_DOMAIN)),
-        ]),
-    ]
+        ],
+    }
+
+
+def silver_assertions(layers: Layers) -> DataFrame:
+    """The seven load assertions: row parity of sales and locations, non-NULL
+    customer ids and order numbers, decoded customer codes, and reconciled
+    sales totals.  Five table scans in all; every check runs whatever fails."""
+    figures = [(getattr(layers, layer)(table), figs)
+               for (layer, table), figs in ((name.split("."), figs) for name, figs in assertion_figures().items())]
     report = measure_report(figures, CHECK_KEYS, ["expected", "actual"])
     return report.withColumn("passed", equal_or_false("expected", "actual"))
 
 
+class LoadWatch:
+    """The seven load assertions, measured on rows as a load reads and writes them.
+
+    Each table with figures passes through :meth:`table` on its way; no table is read a
+    second time.  The figures of a write that Spark repeats after a lost executor count once,
+    since cleaning these tables moves no bronze row to another task before it is written."""
+
+    def __init__(self):
+        self._figures = assertion_figures()
+        self._taken = []
+
+    def table(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        figures = self._figures.get(f"{layer}.{name}")
+        if figures is None:
+            return df
+        df, taken = observe_figures(df, figures)
+        self._taken.append((taken, figures))
+        return df
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """The report of :func:`silver_assertions`; call it once every table is written."""
+        report = observed_report(spark, self._taken, CHECK_KEYS, ["expected", "actual"])
+        return report.withColumn("passed", equal_or_false("expected", "actual"))
+
+
 def run_quality_checks(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Report of the seven silver assertions over the bronze tables in ``root``.
 

@@ -20,7 +20,7 @@ from tierwise.operators.joins import bounded_broadcast
 from tierwise.operators.quality import raise_on_failure
 from tierwise.params import AS_OF, ERROR_BUDGET, LOADED_AT
 from tierwise.plans import gold
-from tierwise.plans.checks import silver_assertions
+from tierwise.plans.checks import LoadWatch, silver_assertions
 from tierwise.plans.layers import Layers
 from tierwise.schemas import BRONZE, EXTRACT_LINES, SILVER_OF
 from tierwise.sources import extracts
@@ -118,27 +118,32 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # Silver.
 
+def _write_report(report: DataFrame, wh: Warehouse, strict: bool) -> str:
+    path = wh.write(report, "audit", "quality_checks", release=False)
+    if strict:
+        raise_on_failure(wh.spark.read.parquet(path))
+    return path
+
+
 def write_checks(stored: Layers, wh: Warehouse, strict: bool = False) -> str:
     """Run the seven assertions over written tables and store the report, not yet released.
 
     Failed checks are recorded (and raise with ``strict``)."""
-    path = wh.write(silver_assertions(stored), "audit", "quality_checks", release=False)
-    if strict:
-        raise_on_failure(stored.spark.read.parquet(path))
-    return path
+    return _write_report(silver_assertions(stored), wh, strict)
 
 
 def write_silver(layers: Layers, wh: Warehouse, strict: bool = False, release: bool = True) -> dict[str, str]:
-    """Write the six silver tables, then check them (see :func:`write_checks`).
-
-    Readers see them at once, or with ``release=False`` when the caller releases them."""
-    written = {name: wh.write(layers.silver(name), "silver", name, release=False) for name in SILVER_OF.values()}
-    stored = Layers(
-        layers.spark, layers.root, layers.as_of, layers.loaded_at,
-        bronze={t: layers.bronze(t) for t in BRONZE},
-        silver={n: layers.spark.read.parquet(p) for n, p in written.items()},
-    )
-    written["quality_checks"] = write_checks(stored, wh, strict)
+    """Clean the bronze tables of ``layers`` into the six silver tables, checking them on the way.
+
+    The seven assertions are measured on the rows as they are read and written; failed ones
+    are recorded (and raise with ``strict``).  Readers see the tables at once, or with
+    ``release=False`` when the caller releases them."""
+    watch = LoadWatch()
+    cleaned = Layers(layers.spark, layers.root, layers.as_of, layers.loaded_at,
+                     bronze={t: watch.table("bronze", t, layers.bronze(t)) for t in BRONZE})
+    written = {name: wh.write(watch.table("silver", name, cleaned.silver(name)), "silver", name, release=False)
+               for name in SILVER_OF.values()}
+    written["quality_checks"] = _write_report(watch.report(layers.spark), wh, strict)
     if release:
         wh.release(*written.values())
     return written
