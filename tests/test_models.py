@@ -59,3 +59,7 @@ def test_forecast_beats_naive_backtest(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     r = forecast.backtest(spark, root).first()
     assert r.points > 0 and r.forecast_mae < r.naive_mae
+
+
+def test_forecasts_read_the_sales_once(spark, sf001):
+    assert forecast.backtest(spark, sf001).inputFiles() == []

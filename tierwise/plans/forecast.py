@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tierwise.operators.aggregates import total
 from tierwise.params import AS_OF
 from tierwise.plans.layers import Layers
+from tierwise.session import shared_dir
 
 HORIZON = 3
 TREND_WINDOW = 24
@@ -39,6 +40,12 @@ def monthly_category_sales(star: DataFrame) -> DataFrame:
     )
 
 
+def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly series of all sales, stored: a forecast reads it several times, the sales only once."""
+    shared_dir(spark)
+    return monthly_category_sales(Layers(spark, root).report_star).checkpoint()
+
+
 def _forecast(monthly: DataFrame, last: Column, horizon: int, window: int) -> DataFrame:
     """Forecast for months ``last + 1 .. last + horizon`` per category, from
     the history up to ``last``."""
@@ -91,7 +98,7 @@ def monthly_revenue_forecast(
 def backtest(spark: SparkSession, root: str, holdout: int = HORIZON, window: int = TREND_WINDOW) -> DataFrame:
     """Mean absolute error of the forecast on the last ``holdout`` months of
     history, next to repeating the last observed month."""
-    monthly = monthly_category_sales(Layers(spark, root).report_star)
+    monthly = stored_history(spark, root)
     cut = monthly.select(F.max("x")).scalar() - holdout
     fc = _forecast(monthly, cut, holdout, window)
     actual = monthly.select(F.col("category").alias("_c"), F.col("x").alias("_ax"), "sales_amount")
