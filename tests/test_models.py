@@ -62,4 +62,5 @@ def test_forecast_beats_naive_backtest(spark):
 
 
 def test_forecasts_read_the_sales_once(spark, sf001):
-    assert forecast.backtest(spark, sf001).inputFiles() == []
+    for build in (forecast.monthly_revenue_forecast, forecast.backtest):
+        assert build(spark, sf001).inputFiles() == []
