@@ -29,6 +29,8 @@ def _data_bytes(df: DataFrame) -> Column:
         name = f.dataType.typeName()
         if name == "string":
             size = size + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        elif name == "array":
+            size = size + F.greatest(F.size(F.col(f.name)), F.lit(0)) * _FIXED_WIDTH.get(f.dataType.elementType.typeName(), 16)
         else:
             size = size + F.lit(_FIXED_WIDTH.get(name, 16))
     return size
@@ -48,6 +50,38 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT, max_bytes
     return df
 
 
+FREQUENT_SHARE = 0.005
+"""Share of all rows from which :func:`join_lookup` spreads the rows of one key."""
+
+SPREAD = 64
+"""Parts that the rows of a frequent key are spread over."""
+
+
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, on: tuple[Column, Column], keyed: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None, max_rows: int = LOOKUP_ROW_LIMIT,
+) -> DataFrame:
+    """Left join of ``df`` with a lookup of any size; ``on`` has the key in ``df`` and in ``lookup``.
+
+    A lookup within the broadcast bound is broadcast.  For a larger one the rows are shuffled by
+    key, where all rows of a frequent key, and all without one, would meet in one task.  Those
+    are spread by a hash of ``spread_by`` (columns of ``df``, all if not given), and the lookup
+    rows of frequent keys are repeated for each part.  ``keyed`` has the same keys as ``df`` in
+    about the same shares, where it takes less work to read."""
+    left_key, right_key = on
+    shipped = bounded_broadcast(lookup, max_rows)
+    if shipped is not lookup:
+        return df.join(shipped, left_key == right_key, "left")
+    keys = (df if keyed is None else keyed).select(left_key.alias("_tw_key")).where(F.col("_tw_key").isNotNull())
+    frequent = keys.freqItems(["_tw_key"], FREQUENT_SHARE).first()[0] or []
+    part = F.pmod(F.xxhash64(*(spread_by or df.columns)), F.lit(SPREAD)).cast("int")
+    parts = F.when(right_key.isin(frequent), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    left = df.withColumn("_tw_part", F.when(left_key.isNull() | left_key.isin(frequent), part).otherwise(0))
+    right = lookup.withColumn("_tw_of_part", F.explode(parts))
+    same = (left_key == right_key) & (F.col("_tw_part") == F.col("_tw_of_part"))
+    return left.join(right, same, "left").drop("_tw_part", "_tw_of_part")
+
+
 def _key(c: Column, fold: bool) -> Column:
     return fold_key(c) if fold else c
 
@@ -152,19 +186,15 @@ def lookup_surrogate_keys(fact: DataFrame, lookups: Sequence[KeyLookup]) -> Data
 
     Only the two key columns of each dimension enter the join.  A dimension
     of at most ``broadcast_rows`` rows is broadcast, so the fact is not
-    shuffled for it; a larger one is joined by sort-merge, where adaptive
-    execution splits partitions of hot fact keys.
+    shuffled for it; for a larger one, frequent fact keys are spread over many
+    tasks (see :func:`join_lookup`).
     """
     out = fact
     for lk in lookups:
         alias = "_tw_nk_" + lk.surrogate
         right = lk.dim.select(F.col(lk.dim_key).alias(alias), F.col(lk.surrogate))
-        right = bounded_broadcast(right, lk.broadcast_rows)
-        if lk.fold_keys:
-            cond = fold_key(out[lk.fact_key]) == fold_key(right[alias])
-        else:
-            cond = out[lk.fact_key] == right[alias]
-        out = out.join(right, cond, "left").drop(alias)
+        on = (_key(fact[lk.fact_key], lk.fold_keys), _key(right[alias], lk.fold_keys))
+        out = join_lookup(out, right, on, keyed=fact, spread_by=fact.columns, max_rows=lk.broadcast_rows).drop(alias)
     return out
 
 
