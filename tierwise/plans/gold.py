@@ -11,6 +11,7 @@ from tierwise.operators.joins import (
     bounded_broadcast,
     enrich_left,
     enrich_multi_source,
+    join_lookup,
     lookup_surrogate_keys,
 )
 from tierwise.operators.keys import surrogate_key
@@ -145,13 +146,13 @@ def build_sales_star(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     Columns: the fact's, then the product columns without ``product_key``
     and the customer columns without ``customer_key``.  Dimension rows without a
     surrogate key give a star without it.  Each dimension is
-    broadcast when its row count allows (see :func:`bounded_broadcast`);
+    broadcast when its row count allows (see :func:`join_lookup`);
     reports that read the star prune the dimension columns they do not use."""
     keys = [c for c in ("product_key", "customer_key") if c in dim_products.columns + dim_customers.columns]
-    prod = bounded_broadcast(dim_products.select(*[c for c in STAR_PRODUCT_COLUMNS if c in dim_products.columns]).withColumnRenamed("product_number", "_pn"))
-    cust = bounded_broadcast(dim_customers.select(*[c for c in STAR_CUSTOMER_COLUMNS if c in dim_customers.columns]).withColumnRenamed("customer_id", "_cid"))
-    out = sales.join(prod, sales["sls_prd_key"] == prod["_pn"], "left")
-    out = out.join(cust, out["sls_cust_id"] == cust["_cid"], "left")
+    prod = dim_products.select(*[c for c in STAR_PRODUCT_COLUMNS if c in dim_products.columns]).withColumnRenamed("product_number", "_pn")
+    cust = dim_customers.select(*[c for c in STAR_CUSTOMER_COLUMNS if c in dim_customers.columns]).withColumnRenamed("customer_id", "_cid")
+    out = join_lookup(sales, prod, (sales["sls_prd_key"], prod["_pn"]), spread_by=["sls_ord_num"])
+    out = join_lookup(out, cust, (sales["sls_cust_id"], cust["_cid"]), keyed=sales, spread_by=["sls_ord_num"])
     fact_cols = [
         F.col("sls_ord_num").alias("order_number"), *keys,
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
