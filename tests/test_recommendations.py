@@ -23,3 +23,19 @@ def test_recommendations_by_hand(spark):
     found = recommendations.recommend(spark.createDataFrame(lines, "order string, customer long, product string"))
     assert sorted((r.customer, r.place, r["product"], r.support) for r in found.collect()) == [
         (1, 1, "B", 1), (1, 2, "C", 1), (2, 1, "C", 1), (9, 1, "C", 1)]
+
+
+def test_companions_are_counted_where_a_customers_products_lie(spark):
+    lines = [("1", 9, "A"), ("1", 9, "B"), ("2", 8, "A")]
+    found = recommendations.recommend(spark.createDataFrame(lines, "order string, customer long, product string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Rows of single companions are never shuffled.
+    assert "Exchange hashpartitioning" not in plan[:plan.index("Generate explode")]
+
+
+def test_recommendations_with_companions_too_large_to_broadcast(spark, monkeypatch):
+    lines = [(str(n // 3), n % 7, f"P{n * 7 % 41}") for n in range(90)]
+    sales = spark.createDataFrame(lines, "order string, customer long, product string")
+    broadcast = Counter(tuple(r) for r in recommendations.recommend(sales).collect())
+    monkeypatch.setattr(recommendations, "bounded_broadcast", lambda df: df)
+    assert broadcast and Counter(tuple(r) for r in recommendations.recommend(sales).collect()) == broadcast

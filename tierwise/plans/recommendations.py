@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators.joins import bounded_broadcast
+from tierwise.operators.keys import surrogate_key
 from tierwise.plans.layers import Layers
 from tierwise.sources.warehouse import scratch_table
 
@@ -13,6 +14,8 @@ COMPANIONS = 20
 RECOMMENDATIONS = 5
 BASKET_BLOCK = 500
 """Products of one order that a task pairs with all the others."""
+BOUGHT_PER_TASK = 200_000
+"""Customers' products whose companions a task counts, as far as customers can be told apart."""
 
 
 def basket_pairs(items: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
@@ -52,12 +55,26 @@ def recommend(sales: DataFrame, most: int = RECOMMENDATIONS) -> DataFrame:
     customer only say what goes together."""
     items = scratch_table(sales.where("order is not null").select("order", "product").distinct(), "baskets")
     bought = scratch_table(sales.where("customer is not null").select("customer", "product").distinct(), "bought")
-    known = bounded_broadcast(scratch_table(companions(items), "companions"))
-    offered = bought.join(known, "product").groupBy("customer", F.col("companion").alias("product")).agg(
-        F.count(F.lit(1)).alias("support"), F.first("orders").alias("orders"))
-    new = offered.join(bought, ["customer", "product"], "left_anti")
-    best = Window.partitionBy("customer").orderBy(F.desc("support"), F.desc("orders"), "product")
-    return new.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+    # Places by falling orders, then product: a companion's place says all that ranks it beside its support.
+    orders = items.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    places = scratch_table(surrogate_key(orders, [F.desc("orders"), F.asc("product")], "number"), "places").select("product", "number")
+    others = companions(items).join(bounded_broadcast(places.toDF("companion", "of_companion")), "companion")
+    # A product that nothing was bought with is no companion either, so nobody needs to be spared it.
+    known = others.groupBy("product").agg(F.collect_list("of_companion").alias("goes_with")).join(places, "product")
+    # The product itself stands among its companions as a negative number.
+    known = scratch_table(known.select("product", F.array_append("goes_with", -F.col("number")).cast("array<int>").alias("goes_with")), "companions")
+    few, tasks = bounded_broadcast(known), bought.count() // BOUGHT_PER_TASK + 1
+    # Lists of companions are shuffled whole if at all, and taken apart where a customer's lie together.
+    if few is known:
+        offered = bought.join(known, "product").repartition(tasks, "customer")
+    else:
+        offered = bought.repartition(tasks, "customer").join(few, "product")
+    one = F.explode("goes_with").alias("one")
+    support = offered.select("customer", one).groupBy("customer", F.abs("one").alias("number")).agg(
+        F.count(F.lit(1)).alias("support"), F.min("one").alias("least")).where("least > 0")
+    best = Window.partitionBy("customer").orderBy(F.desc("support"), "number")
+    top = support.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+    return top.join(bounded_broadcast(places), "number").select("customer", "product", "support", "place")
 
 
 def recommend_products(spark: SparkSession, root: str) -> DataFrame:
