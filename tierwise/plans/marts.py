@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.aggregates import total
-from tierwise.operators.joins import bounded_broadcast
+from tierwise.operators.joins import bounded_broadcast, join_lookup
 from tierwise.operators.keys import surrogate_key
 from tierwise.operators.validity import join_valid_on
 from tierwise.plans import gold
@@ -76,12 +76,16 @@ def gold_sales_wide(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per sale for BI tools, read from the published gold tables by name."""
     wh = Warehouse.for_job(spark, FROM_BRONZE_TABLES, root)
     write_gold(Layers(spark, root), wh)
-    products = bounded_broadcast(spark.table("gold.dim_products").select(
-        "product_key", "product_number", "product_name", "category", "subcategory", "product_line", "product_cost"))
-    customers = bounded_broadcast(spark.table("gold.dim_customers").select(
-        "customer_key", "customer_id", "customer_number", "first_name", "last_name", "country", "marital_status", "new_gen", "birthdate"))
-    wide = spark.table("gold.fact_sales").join(products, "product_key", "left").join(customers, "customer_key", "left")
-    return wide.drop("product_key", "customer_key")
+    products = spark.table("gold.dim_products").select(
+        F.col("product_key").alias("_pk"), "product_number", "product_name", "category", "subcategory", "product_line", "product_cost")
+    customers = spark.table("gold.dim_customers").select(
+        F.col("customer_key").alias("_ck"), "customer_id", "customer_number", "first_name", "last_name", "country", "marital_status", "new_gen", "birthdate")
+    fact = spark.table("gold.fact_sales")
+    # The larger dimension first, while the rows to shuffle for it are still narrow.
+    wide = join_lookup(fact, customers, (fact["customer_key"], customers["_ck"]), spread_by=fact.columns)
+    wide = join_lookup(wide, products, (fact["product_key"], products["_pk"]), keyed=fact, spread_by=fact.columns)
+    sale = [c for c in fact.columns if c not in ("product_key", "customer_key")]
+    return wide.select(*sale, *products.columns[1:], *customers.columns[1:])
 
 
 def product_version_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -93,9 +97,9 @@ def product_version_sales(spark: SparkSession, root: str) -> DataFrame:
     written["product_versions"] = wh.write(gold.build_product_versions(b.crm_prd_info, b.erp_px_cat_g1v2), "gold", "product_versions", release=False)
     versions = spark.read.parquet(written["product_versions"]).select(
         "product_key", "product_number", "start_date", "end_date", "product_cost")
-    customers = bounded_broadcast(spark.read.parquet(written["dim_customers"]).select("customer_key", "customer_id"))
+    customers = spark.read.parquet(written["dim_customers"]).select("customer_key", "customer_id")
     dated = join_valid_on(b.crm_sales_details, versions, ("sls_prd_key", "product_number"), "sls_order_dt", ("start_date", "end_date"))
-    lines = dated.join(customers, F.expr("sls_cust_id = customer_id"), "left")
+    lines = join_lookup(dated, customers, (dated["sls_cust_id"], customers["customer_id"]), keyed=b.crm_sales_details, spread_by=["sls_ord_num"])
     fact = lines.select(
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key", F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
