@@ -28,8 +28,8 @@ def _keyed_hash(secret: str, *parts: Column) -> Column:
 
 
 def masked_text(c: Column, secret: str, purpose: str) -> Column:
-    """A keyed hash in place of a text; NULL stays NULL."""
-    return F.when(c.isNotNull(), _keyed_hash(secret, F.lit(purpose), c))
+    """128 bits of a keyed hash in place of a text; NULL stays NULL."""
+    return F.when(c.isNotNull(), F.substring(_keyed_hash(secret, F.lit(purpose), c), 1, 32))
 
 
 def masked_number(c: Column, secret: str, purpose: str, rounds: int = 4) -> Column:
@@ -69,12 +69,13 @@ def copy_masked(gold: dict[str, DataFrame], wh: Warehouse, secret: str | None =
     Without a ``secret``, one is drawn for this copy and forgotten.  Give one, kept apart from
     the copy, for replacements that stay the same from copy to copy.  It is part of the queries,
     so event logs of the run hold it.  Rows are dealt out anew and sorted by their replacements,
-    since their old order would tell which customer or order came first."""
+    since their old order would tell which customer or order came first.  They are dealt out before
+    they are masked: replacements are longer than the originals and don't compress."""
     secret = secret or secrets.token_hex(32)
     masked = {
-        "dim_customers": mask_customers(gold["dim_customers"], secret).hint("rebalance").sortWithinPartitions("customer_key"),
+        "dim_customers": mask_customers(gold["dim_customers"].hint("rebalance"), secret).sortWithinPartitions("customer_key"),
         "dim_products": gold["dim_products"],
-        "fact_sales": mask_sales(gold["fact_sales"], secret).hint("rebalance").sortWithinPartitions("order_number"),
+        "fact_sales": mask_sales(gold["fact_sales"].hint("rebalance"), secret).sortWithinPartitions("order_number"),
     }
     written = {name: wh.write(df.select(*GOLD[name].names), LAYER, name, release=False) for name, df in masked.items()}
     wh.release(*written.values())
