@@ -125,6 +125,16 @@ def test_long_groups_stay_small(library):
     assert len(links) == 6 and links.sum() == 20_000**2 and set(zip(a_ids, b_ids)) == {(x, y) for x in range(3) for y in range(2)}
 
 
+def test_each_different_word_is_encoded_once(library, monkeypatch):
+    aligner = token_alignment._aligner(token_alignment.tokenizer_file(), sentence_pieces.model_file())
+    encode, seen = aligner.b._merge, []
+    monkeypatch.setattr(aligner.b, "_merge", lambda words: seen.extend(words) or encode(words))
+    texts = ["red green red", "green  red blue ", None, "", "red green"] * 3
+    found = [row for part in aligner.align(texts) for row in part.to_pylist()]
+    assert sorted(seen) == sorted({"▁red", "▁green", "▁▁red", "▁blue", "▁"})
+    assert [row["n_b"] for row in found] == [len(library.encode(text or "")) for text in texts]
+
+
 @pytest.mark.parametrize("query", [sentence_pieces.piece_digests, token_alignment.document_alignments])
 def test_empty_table(spark, scratch_dir, query):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(os.path.join(scratch_dir, "documents.parquet"))

@@ -34,6 +34,7 @@ to white space after it, so a word splits alone as it does in its text."""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _NONE = np.int32(2**31 - 1)
+_FREE = np.uint64(2**64 - 1)
 _CACHED_WORDS = 100_000
 _CHUNK_CHARS = 500_000
 _WIDEST_ROW = 128
@@ -54,12 +55,11 @@ class PairTable:
         bits = max(8, int(4 * len(pairs)).bit_length())
         self.shift = np.uint64(64 - bits)
         self.last = (1 << bits) - 1
-        self.keys = np.full(1 << bits, np.uint64(2**64 - 1))
+        self.keys = np.full(1 << bits, _FREE)
         self.merged = np.full(1 << bits, _NONE, np.int32)
         keys, merged = np.array(list(pairs), np.uint64), np.array(list(pairs.values()), np.int32)
-        slots, self.probes = self._slots(keys), 0
+        slots = self._slots(keys)
         while len(keys):
-            self.probes += 1
             free = np.flatnonzero(self.merged[slots] == _NONE)
             _, first = np.unique(slots[free], return_index=True)
             put = free[first]
@@ -73,13 +73,20 @@ class PairTable:
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merged id for each pair; the largest int32 where there is none."""
-        keys = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
+        keys = (left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)).ravel()
         slots = self._slots(keys)
-        found = np.where(self.keys[slots] == keys, self.merged[slots], _NONE)
-        for _ in range(self.probes - 1):
+        there = self.keys[slots]
+        found = np.where(there == keys, self.merged[slots], _NONE)
+        going = np.flatnonzero((there != keys) & (there != _FREE))
+        slots = slots[going]
+        while len(going):  # a pair lies before the next free slot
             slots = (slots + 1) & self.last
-            found = np.where(self.keys[slots] == keys, self.merged[slots], found)
-        return found
+            there = self.keys[slots]
+            same = there == keys[going]
+            found[going[same]] = self.merged[slots[same]]
+            left_over = ~same & (there != _FREE)
+            going, slots = going[left_over], slots[left_over]
+        return found.reshape(left.shape)
 
 
 class ByteBpe:

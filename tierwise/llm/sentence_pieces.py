@@ -29,7 +29,7 @@ from tierwise.llm.batches import in_parts, in_text_parts
 from tierwise.llm.byte_bpe import PairTable
 
 MODEL_FILE = "piece_bpe_32k.model"
-_SPACE = "▁"
+SPACE = "▁"
 _NONE = np.int32(2**31 - 1)
 _CACHED_WORDS = 200_000
 _LONGEST_CACHED = 100
@@ -64,15 +64,16 @@ class PieceBpe:
                 self.chars[ord(piece)] = n
         self.inner = np.array([ord(c) for c in inner], np.int64)
         self.byte_ids = np.array(byte_ids, np.int32)
-        self.words = self._splitter(pieces)
+        self.words_merge_alone = not any(SPACE in p.lstrip(SPACE) for p in pieces)
+        self.words = self._splitter(pieces) if self.words_merge_alone else lambda text: [text]
         self.normalize = sp.normalize
         self.cache: dict[str, bytes] = {}
 
         self.control = {i for i in special if sp.is_control(i)}
-        self.opening = {i for i, p in zip(normal, pieces, strict=True) if p.startswith(_SPACE)}
+        self.opening = {i for i, p in zip(normal, pieces, strict=True) if p.startswith(SPACE)}
         self.surfaces = [b""] * len(ids)
         for i, piece in zip(normal, pieces, strict=True):
-            self.surfaces[i] = piece.replace(_SPACE, " ").encode()
+            self.surfaces[i] = piece.replace(SPACE, " ").encode()
         for i in special:
             self.surfaces[i] = b"" if i in self.control else " ⁇ ".encode()
         for byte, i in enumerate(byte_ids):
@@ -84,12 +85,10 @@ class PieceBpe:
 
         Pieces of spaces only tie and merge from the left, so those of the greatest length are
         cut off a long run as well; no piece goes on from them."""
-        if any(_SPACE in p.lstrip(_SPACE) for p in pieces):
-            return lambda text: [text]
-        longest = max((len(p) for p in pieces if not p.strip(_SPACE)), default=1)
-        joined = max((len(p) - len(p.lstrip(_SPACE)) for p in pieces if p.strip(_SPACE)), default=0)
-        run = f"{_SPACE}{{{longest}}}(?={_SPACE}{{{longest + joined}}})"
-        return re.compile(f"{run}|{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+").findall
+        longest = max((len(p) for p in pieces if not p.strip(SPACE)), default=1)
+        joined = max((len(p) - len(p.lstrip(SPACE)) for p in pieces if p.strip(SPACE)), default=0)
+        run = f"{SPACE}{{{longest}}}(?={SPACE}{{{longest + joined}}})"
+        return re.compile(f"{run}|{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Piece ids of each text as little-endian 32-bit integers."""
@@ -104,7 +103,7 @@ class PieceBpe:
 
     def given_back(self, text: str | None) -> str:
         """What the pieces of a text spell, with the space before it; pieces lose nothing of the normalized text."""
-        return self.normalize(text).replace(_SPACE, " ") if text else ""
+        return self.normalize(text).replace(SPACE, " ") if text else ""
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces stand for, without the space that encoding put before it."""
@@ -116,7 +115,7 @@ class PieceBpe:
         if len(self.cache) > _CACHED_WORDS:
             self.cache.clear()
         new = list(set().union(*texts).difference(self.cache))
-        found = dict(zip(new, self._merge(new), strict=True)) if new else {}
+        found = dict(zip(new, self._cut(*self._merge(new)), strict=True)) if new else {}
         self.cache.update(found)
         out = [b"".join(map(self.cache.__getitem__, words)) for words in texts]
         for word in new:
@@ -124,6 +123,17 @@ class PieceBpe:
                 del self.cache[word]
         return out
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of normalized words, one word after the other, and the number of ids of each."""
+        split = list(map(self.words, words))
+        ids, ends = self._merge([part for parts in split for part in parts])
+        return ids, np.diff(ends[np.cumsum(list(map(len, split))) - 1], prepend=0)
+
+    @staticmethod
+    def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        flat, ends = ids.tobytes(), (ends * 4).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
     def _look_up(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The symbol that the pair at each position merges to; none across the end of a word."""
         out = np.full(len(at), _NONE)
@@ -132,8 +142,8 @@ class PieceBpe:
         out[inside] = self.pairs.look_up(symbols[at[inside]], symbols[at[inside] + 1])
         return out
 
-    def _merge(self, words: list[str]) -> list[bytes]:
-        """The ids of each word."""
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where those of each word end."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.chars[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")]
         word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
@@ -192,7 +202,7 @@ class PieceBpe:
         first = np.flatnonzero(np.diff(word[at], prepend=-1))
         return at[before == np.repeat(before[first], np.diff(first, append=len(at)))]
 
-    def _to_ids(self, symbols: np.ndarray, word: np.ndarray, n: int) -> list[bytes]:
+    def _to_ids(self, symbols: np.ndarray, word: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Model ids of each word's symbols, with the bytes of characters that are no piece."""
         pieces = len(self.ids)
         ids = self.ids[np.minimum(symbols, pieces - 1)]
@@ -208,9 +218,7 @@ class PieceBpe:
             text = "".join(map(chr, codes.tolist())).encode("utf-8", "surrogatepass")
             within = np.arange(len(text)) - np.repeat(np.cumsum(width[odd]) - width[odd], width[odd])
             ids[np.repeat(start[odd], width[odd]) + within] = self.byte_ids[np.frombuffer(text, np.uint8)]
-        ends = (np.searchsorted(word, np.arange(n), side="right") * 4).tolist()
-        flat = ids.astype("<i4").tobytes()
-        return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return ids.astype("<i4"), np.searchsorted(word, np.arange(n), side="right")
 
 
 def _replace_each_byte(error: UnicodeError) -> tuple[str, int]:

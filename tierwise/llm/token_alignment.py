@@ -1,10 +1,13 @@
 """Alignment of the tokens that two tokenizers make of the same text.
 
 Side A is a byte-level BPE, side B a SentencePiece BPE; both read the text behind one
-space.  Each batch lays its documents on one axis of bytes, a stretch for each.  An
-as-of merge in each direction gives for every token start the token of the other side
-that covers it; together these are all overlaps.  Where both sides start a token at
-once, a new group begins: the smallest stretches that both sides cut in the same places.
+space.  Both start a token at every space that follows a word, so each different word is
+encoded and aligned once, and texts are put together from their words.
+
+The words lie on one axis of bytes, a stretch for each.  An as-of merge in each direction
+gives for every token start the token of the other side that covers it; together these
+are all overlaps.  Where both sides start a token at once, a new group begins: the
+smallest stretches that both sides cut in the same places.
 
 Every token of A in a group is linked to every token of B in it.  Links are kept as
 different id pairs with their number per document, so a long stretch without a common
@@ -18,19 +21,19 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierwise.llm import sentence_pieces
 from tierwise.llm.batches import in_text_parts
-from tierwise.llm.byte_bpe import WORD
 from tierwise.operators.joins import bounded_broadcast
 from tierwise.sources.warehouse import scratch_table
 
@@ -40,9 +43,12 @@ ALIGNMENT = (
     "a_ids:array<int>,b_ids:array<int>,links:array<bigint>>"
 )
 
-_CACHED_WORDS = 200_000
-_LONGEST_CACHED = 100
+_TEXT_BYTES = 6_000_000
+"""Text whose different words are looked for at once."""
+
 _JOINED_WORDS = 200
+_WORDS_ENCODED = 25_000
+_WORDS_AT_ONCE = 100_000
 _WIDE_GROUP = 10_000
 """Links from which a group's ids are counted before they are paired."""
 
@@ -55,95 +61,110 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
+class Words(NamedTuple):
+    """Alignments of different words."""
+
+    counts: np.ndarray
+    """Tokens of A, tokens of B, groups and links: a row each, with a column for each word."""
+    groups: pa.Array
+    n_pairs: np.ndarray
+    """Different id pairs of each word; ``pairs`` and ``links`` hold them word by word."""
+    pairs: np.ndarray
+    links: np.ndarray
+
+
 class Aligner:
     def __init__(self, tokenizer: str, model: bytes):
         self.a = Tokenizer.from_str(tokenizer)
         self.a.encode_special_tokens = True
-        if self.a.normalizer is not None:
-            raise ValueError("needs a byte-level tokenizer that keeps texts as they are")
-        self.b = sentence_pieces.tokenizer(model)
         alphabet = byte_alphabet()
         vocabulary = self.a.get_vocab(with_added_tokens=False)
+        if self.a.normalizer is not None or not vocabulary.keys() >= alphabet.keys():
+            raise ValueError("needs a byte-level tokenizer that keeps texts as they are")
+        self.b = sentence_pieces.tokenizer(model)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(alphabet.__getitem__, token))
         self.a_sizes = np.array([len(x) for x in self.a_bytes])
         self.b_sizes = np.array([len(x) for x in self.b.surfaces])
-        ends = ((len(self.a_bytes), ",|"), (len(self.b_sizes), ",;"))
-        self.labels = [f"{i}{end}" for size, marks in ends for end in marks for i in range(size)]
-        self.words = re.compile(WORD).findall
-        self.cache: dict[str, bytes] = {}
-
-    def clear(self) -> None:
-        self.cache.clear()
-        self.b.cache.clear()
-
-    def _encode_a(self, texts: list[str]) -> list[bytes]:
-        if len(self.cache) > _CACHED_WORDS:
-            self.cache.clear()
-        split = list(map(self.words, texts))
-        new = list(set().union(*split).difference(self.cache))
-        self._encode_words([word for word in new if word.strip()], _JOINED_WORDS)
-        self._encode_words([word for word in new if not word.strip()], 1)
-        out = [b"".join(map(self.cache.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > _LONGEST_CACHED:
-                del self.cache[word]
-        return out
-
-    def _encode_words(self, words: list[str], at_once: int) -> None:
-        """Add the ids of new words to the cache.
-
-        Each word starts with white space, which the tokenizer never joins to the character
-        before it, so words are encoded in one string and cut apart by their bytes."""
-        parts = [words[i : i + at_once] for i in range(0, len(words), at_once)]
-        for part, found in zip(parts, self.a.encode_batch_fast(list(map("".join, parts)), add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, "<i4")
-            word_ends = np.cumsum([len(word.encode("utf-8", "replace")) for word in part])
-            ends = (np.searchsorted(np.cumsum(self.a_sizes[ids]), word_ends) * 4 + 4).tolist()
-            flat = ids.tobytes()
-            self.cache.update(zip(part, [flat[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)], strict=True))
-
-    def align(self, texts: list[str | None]) -> pa.StructArray:
-        """One alignment for each text; see :data:`ALIGNMENT`."""
-        spaced = ["" if not text else " " + text for text in texts]
-        a = [np.frombuffer(x, "<i4") for x in self._encode_a(spaced)]
-        b = [np.frombuffer(x, "<i4") for x in self.b.encode(texts)]
-        for i, text in enumerate(spaced):
-            size = len(text.encode("utf-8", "replace"))
-            if self.a_sizes[a[i]].sum() != size or self.b.given_back(texts[i]) != text:
-                a[i] = b[i] = a[i][:0]
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        docs = np.arange(len(texts))
-        a_doc, b_doc = np.repeat(docs, n_a), np.repeat(docs, n_b)
-        a, b = np.concatenate(a), np.concatenate(b)
-        over_a, over_b = overlaps(self.a_sizes[a], a_doc, self.b_sizes[b], b_doc)
-        a_group, b_group = np.cumsum(over_a["same_start"]) - 1, np.cumsum(over_b["same_start"]) - 1
-        in_a, in_b = np.bincount(a_group), np.bincount(b_group)
-        group_doc = a_doc[over_a["same_start"].to_numpy()]
-        n_groups = np.bincount(group_doc, minlength=len(texts))
-        n_links = np.bincount(group_doc, in_a * in_b, minlength=len(texts)).astype(np.int64)
-        pairs = self._pairs(a, a_group, in_a, b, b_group, in_b, group_doc)
-        ends = np.searchsorted(pairs[0], np.arange(len(texts) + 1))
-        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, t))
-                 for x, t in zip(pairs[1:], (pa.int32(), pa.int32(), pa.int64()), strict=True)]
-        columns = [*(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links)),
-                   pa.array(self._groups(a, a_group, in_a, b, b_group, in_b, n_a + n_b)), *lists]
-        names = ["n_a", "n_b", "n_groups", "n_links", "groups", "a_ids", "b_ids", "links"]
-        return pa.StructArray.from_arrays(columns, names)
-
-    def _groups(self, a, a_group, in_a, b, b_group, in_b, sizes) -> list[str]:
-        """Each document's groups: ids of A, ``|``, ids of B, joined by ``;``."""
+        ends = ((len(self.a_bytes), (",", "|")), (len(self.b_sizes), (",", ";", "")))
+        self.labels = pa.array([f"{i}{end}" for size, marks in ends for end in marks for i in range(size)])
+
+    def align(self, texts: list[str | None]) -> Iterator[pa.StructArray]:
+        """One alignment for each text, in arrays of some texts each; see :data:`ALIGNMENT`."""
+        spaced = [" " + text if text and self.b.given_back(text) == " " + text else "" for text in texts]
+        codes, ends, different = different_words(spaced, self.b.words_merge_alone)
+        words = self._align_words(different)
+        start = 0
+        while start < len(texts):
+            before = int(ends[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + _WORDS_AT_ONCE, side="right")))
+            yield self._put_together(words, codes[before : ends[stop - 1]], ends[start:stop] - before)
+            start = stop
+
+    def _encode_a(self, words: list[str], word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has; ``word_ends`` are the words' ends in bytes.
+
+        Each word starts with a space, which the tokenizer joins to white space before it but
+        to no other character.  So words are encoded in one string, up to one that ends in
+        white space, and cut apart by their bytes."""
+        last = {i for i, word in enumerate(words, 1) if word[-1].isspace()}
+        cuts = sorted(last.union(range(_JOINED_WORDS, len(words), _JOINED_WORDS), [len(words)]))
+        joined = ["".join(words[i:j]) for i, j in zip([0, *cuts[:-1]], cuts, strict=True)]
+        found = self.a.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in found])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.a_sizes[ids]), word_ends) + 1, prepend=0)
+
+    def _align_words(self, different: pa.Array) -> Words:
+        """Align each word on its own: both sides start a token at its first space."""
+        found = []
+        for start in range(0, len(different), _WORDS_ENCODED):
+            part = different.slice(start, _WORDS_ENCODED)
+            words = part.to_pylist()
+            a, n_a = self._encode_a(words, np.cumsum(pc.binary_length(part).to_numpy()))
+            b, n_b = self.b.encode_words([word.replace(" ", sentence_pieces.SPACE) for word in words])
+            order = np.arange(len(words))
+            a_word, b_word = np.repeat(order, n_a), np.repeat(order, n_b)
+            over_a, over_b = overlaps(self.a_sizes[a], a_word, self.b_sizes[b], b_word)
+            a_group, b_group = np.cumsum(over_a["same_start"]) - 1, np.cumsum(over_b["same_start"]) - 1
+            in_a, in_b = np.bincount(a_group), np.bincount(b_group)
+            group_word = a_word[over_a["same_start"].to_numpy()]
+            word, a_ids, b_ids, links = self._pairs(a, a_group, in_a, b, b_group, in_b, group_word)
+            counts = [n_a, n_b, np.bincount(group_word, minlength=len(words)), np.bincount(word, links, len(words)).astype(np.int64)]
+            found.append((np.stack(counts), self._groups(a, a_group, in_a, b, b_group, in_b, n_a + n_b),
+                          np.bincount(word, minlength=len(words)), a_ids * len(self.b_sizes) + b_ids, links))
+        if not found:
+            return Words(np.zeros((4, 0), np.int64), pa.array([], pa.string()), *np.zeros((3, 0), np.int64))
+        counts, groups, *pairs = zip(*found, strict=True)
+        return Words(np.concatenate(counts, axis=1), pa.concat_arrays(groups), *map(np.concatenate, pairs))
+
+    def _groups(self, a, a_group, in_a, b, b_group, in_b, sizes) -> pa.Array:
+        """Each word's groups: ids of A, ``|``, ids of B, joined by ``;``."""
         labels = np.empty(len(a) + len(b), np.int64)
         a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
         labels[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[a_group]] = a + a_last * len(self.a_bytes)
         b_label = 2 * len(self.a_bytes) + b + b_last * len(self.b_sizes)
         labels[np.arange(len(b)) + np.cumsum(in_a)[b_group]] = b_label
-        texts, end = [], 0
-        for size in sizes.tolist():
-            texts.append("".join(map(self.labels.__getitem__, labels[end : end + size].tolist()))[:-1])
-            end += size
-        return texts
+        ends = np.cumsum(sizes)
+        labels[ends - 1] += len(self.b_sizes)
+        return joined(self.labels.take(pa.array(labels)), ends)
+
+    def _put_together(self, words: Words, codes: np.ndarray, ends: np.ndarray) -> pa.StructArray:
+        """The alignments of texts that are given as words, each text up to one of ``ends``."""
+        sums = np.concatenate([np.zeros((4, 1), np.int64), np.cumsum(words.counts[:, codes], axis=1)], axis=1)
+        counts = np.diff(sums[:, ends], prepend=0)
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), words.groups.take(pa.array(codes))), ";")
+        doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        n_pairs = words.n_pairs[codes]
+        at = np.repeat((np.cumsum(words.n_pairs) - words.n_pairs)[codes] - np.cumsum(n_pairs) + n_pairs, n_pairs) + np.arange(n_pairs.sum())
+        width = len(self.a_bytes) * len(self.b_sizes)
+        keys, links = summed(np.repeat(doc * width, n_pairs) + words.pairs[at], words.links[at])
+        doc, pair = np.divmod(keys, width)
+        pair_ends = pa.array(np.searchsorted(doc, np.arange(len(ends) + 1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(pair_ends, pa.array(x, t))
+                 for x, t in zip((*np.divmod(pair, len(self.b_sizes)), links), (pa.int32(), pa.int32(), pa.int64()), strict=True)]
+        names = ["n_a", "n_b", "n_groups", "n_links", "groups", "a_ids", "b_ids", "links"]
+        return pa.StructArray.from_arrays([*map(pa.array, counts), groups, *lists], names)
 
     def _pairs(self, a, a_group, in_a, b, b_group, in_b, group_doc) -> tuple[np.ndarray, ...]:
         """Document, id of A, id of B and number of links of each different pair, by document."""
@@ -164,12 +185,46 @@ class Aligner:
                     for ids, first, size in ((a, first_a, in_a), (b, first_b, in_b))
                 )
                 found.append(((base[g] + x.astype(np.int64)[:, None] * width + y).ravel(), np.outer(x_times, y_times).ravel()))
-            sums = pd.Series(np.concatenate([n for _, n in found])).groupby(np.concatenate([k for k, _ in found])).sum()
-            keys, links = sums.index.to_numpy(), sums.to_numpy()
+            keys, links = summed(*map(np.concatenate, zip(*found, strict=True)))
         doc, pair = np.divmod(keys, len(self.a_bytes) * width)
         return doc, *np.divmod(pair, width), links
 
 
+def different_words(texts: list[str], cut: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The texts as numbers of their words, the end of each text among these, and the different words.
+
+    A word is a run of spaces with what follows it.  White space of other kinds stays in the
+    word before it, together with the spaces after it.  Without ``cut`` each text is one word."""
+    raw = [text.encode() for text in texts]
+    data = b"".join(raw)
+    text_ends = np.cumsum([len(x) for x in raw], dtype=np.int64)
+    starts = np.zeros(len(data) + 1, bool)
+    if cut:
+        chars = np.frombuffer(data, np.uint8)
+        at = np.flatnonzero((chars[1:] == 32) & (chars[:-1] > 32)) + 1
+        # The last bytes of wide white space, and of some other characters, which do no harm.
+        wide = np.isin(chars[at - 2], (0x80, 0x81, 0x9A)) & np.isin(chars[at - 3], (0xE1, 0xE2, 0xE3)) | (chars[at - 2] == 0xC2)
+        starts[at[~wide]] = True
+    starts[[0, *text_ends]] = True
+    ends = np.flatnonzero(starts)
+    words = pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+    coded = words.dictionary_encode()
+    return coded.indices.to_numpy(), np.searchsorted(ends, text_ends), coded.dictionary
+
+
+def joined(texts: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Neighbouring texts as one, up to each of ``ends``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), texts), "")
+
+
+def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, each with the sum of its values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(values[order], first) if len(first) else values
+
+
 def overlaps(a_sizes: np.ndarray, a_doc: np.ndarray, b_sizes: np.ndarray, b_doc: np.ndarray) -> tuple[pd.DataFrame, ...]:
     """For each token of A the token of B that covers its start, and the other way round.
 
@@ -204,9 +259,8 @@ def align(spark: SparkSession, text: Column, tokenizer: str, model: bytes) -> Co
     @F.arrow_udf(ALIGNMENT)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(*shared.value)
-        for batch in in_text_parts(batches, size=1_500_000):
-            yield aligner.align(batch.to_pylist())
-        aligner.clear()  # the worker may go on to other work
+        for batch in in_text_parts(batches, rows=10_000, size=_TEXT_BYTES):
+            yield from aligner.align(batch.to_pylist())
 
     return aligned(text)
 
