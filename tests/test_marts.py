@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tierwise.plans import analytics, consistency, marts
+from tierwise.plans import analytics, audits, consistency, marts
 from tierwise.schemas import BRONZE
 
 D = dt.date
@@ -71,3 +71,10 @@ def test_sales_are_summed_before_customers_are_joined(spark, scratch_dir):
     root = two_customers(spark, scratch_dir)
     plan = analytics.customer_lifetime_value(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [sls_cust_id" in plan.split("Join Inner", 1)[1]
+
+
+def test_distinct_sales_lines_take_more_tasks_for_more_lines(spark, scratch_dir):
+    found = audits.distinct_sales_lines(spark, two_customers(spark, scratch_dir), lines_per_task=1)
+    assert found.rdd.getNumPartitions() == 6
+    assert sorted((r.sls_ord_num, r.sls_prd_key, r.copies) for r in found.collect()) == [
+        ("O1", "P", 2), ("O2", "P", 1), ("O2", "Q", 1), ("O3", "P", 1), ("O4", "P", 1)]

@@ -306,12 +306,19 @@ SALES_COLUMNS = (
 )
 
 
-def distinct_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+LINES_PER_TASK = 1_000_000
+"""Sales lines that one task of :func:`distinct_sales_lines` holds on average."""
+
+
+def distinct_sales_lines(spark: SparkSession, root: str, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Cleaned sales lines collapsed over exact copies, with the copy count.
 
-    Grouping aggregates partially on the map side, so a line sent many times
-    is counted where it lands before any shuffle."""
-    sales = Layers(spark, root).crm_sales_details
+    Few lines have copies, so grouping them where they are read would hold nearly all lines
+    of a file split in memory and save no shuffle.  They are dealt out first, over as many
+    tasks as their number needs; copies of one line meet in one task, which only counts them."""
+    layers = Layers(spark, root)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-layers.bronze("crm_sales_details").count() // lines_per_task))
+    sales = layers.crm_sales_details.repartition(tasks, *SALES_COLUMNS)
     return sales.groupBy(*SALES_COLUMNS).agg(_rows().alias("copies"))
 
 
