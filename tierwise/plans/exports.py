@@ -37,7 +37,8 @@ def export_csv(gold: dict[str, DataFrame], wh: Warehouse) -> dict[str, str]:
         rows, schema, by_year = gold[name].select(*GOLD[name].names), GOLD[name], name == "fact_sales"
         written[name] = wh.new_folder(LAYER, name)
         if by_year:
-            rows = rows.withColumn(YEAR, F.year("order_date")).hint("rebalance", YEAR)
+            # Not shuffled by year: each task adds one file to each year it holds, which are few.
+            rows = rows.withColumn(YEAR, F.year("order_date"))
         delimited.write_csv(rows, written[name], [YEAR] if by_year else None)
         if fingerprint(gold[name].select(*schema.names)) != fingerprint(_exported(wh.spark, name, written[name]).select(*schema.names)):
             raise RuntimeError(f"the CSV files in {written[name]} differ from {name}")
