@@ -4,7 +4,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tierwise.operators import joins
 from tierwise.operators.joins import KeyLookup, lookup_surrogate_keys
+from tierwise.plans.gold import build_fact_sales
+from tierwise.schemas import GOLD, SILVER
 
 
 def test_frequent_and_missing_keys_are_spread_over_tasks(spark):
@@ -26,3 +29,13 @@ def test_frequent_and_missing_keys_are_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_large_lookups_shuffle_no_column_that_the_fact_lacks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(joins, "bounded_broadcast", lambda df, *limits: df)
+    tables = {"sales": SILVER["crm_sales_details"], "products": GOLD["dim_products"], "customers": GOLD["dim_customers"]}
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}")
+    fact = build_fact_sales(*[spark.read.parquet(f"{scratch_dir}/{name}") for name in tables])
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "sls_ord_num" in plan and "dwh_create_date" not in plan

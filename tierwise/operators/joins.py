@@ -181,20 +181,21 @@ class KeyLookup:
     broadcast_rows: int = LOOKUP_ROW_LIMIT
 
 
-def lookup_surrogate_keys(fact: DataFrame, lookups: Sequence[KeyLookup]) -> DataFrame:
+def lookup_surrogate_keys(fact: DataFrame, lookups: Sequence[KeyLookup], spread_by: Sequence[str] | None = None) -> DataFrame:
     """Swap natural keys for surrogate keys; unmatched facts stay with a NULL key.
 
     Only the two key columns of each dimension enter the join.  A dimension
     of at most ``broadcast_rows`` rows is broadcast, so the fact is not
     shuffled for it; for a larger one, frequent fact keys are spread over many
-    tasks (see :func:`join_lookup`).
+    tasks (see :func:`join_lookup`).  That hashes ``spread_by``, by default all columns of
+    the fact, which are then shuffled even where the result doesn't need them.
     """
     out = fact
     for lk in lookups:
         alias = "_tw_nk_" + lk.surrogate
         right = lk.dim.select(F.col(lk.dim_key).alias(alias), F.col(lk.surrogate))
         on = (_key(fact[lk.fact_key], lk.fold_keys), _key(right[alias], lk.fold_keys))
-        out = join_lookup(out, right, on, keyed=fact, spread_by=fact.columns, max_rows=lk.broadcast_rows).drop(alias)
+        out = join_lookup(out, right, on, keyed=fact, spread_by=spread_by or fact.columns, max_rows=lk.broadcast_rows).drop(alias)
     return out
 
 

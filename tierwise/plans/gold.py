@@ -110,6 +110,7 @@ def build_fact_sales(
             KeyLookup(dim_products, "sls_prd_key", "product_number", "product_key", fold_product_keys),
             KeyLookup(dim_customers, "sls_cust_id", "customer_id", "customer_key"),
         ],
+        spread_by=["sls_ord_num"],
     )
     return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
