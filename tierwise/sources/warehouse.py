@@ -150,7 +150,7 @@ class Warehouse:
 
         Without ``release``, readers see it only after :meth:`release`."""
         path = self.new_folder(layer, table)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
