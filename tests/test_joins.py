@@ -39,3 +39,15 @@ def test_large_lookups_shuffle_no_column_that_the_fact_lacks(spark, scratch_dir,
     fact = build_fact_sales(*[spark.read.parquet(f"{scratch_dir}/{name}") for name in tables])
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "sls_ord_num" in plan and "dwh_create_date" not in plan
+
+
+def test_large_lookups_in_small_files_are_not_broadcast(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(joins, "bounded_broadcast", lambda df, *limits: df)
+    for name in ("facts", "lookup"):
+        spark.range(20).select("id", F.col("id").alias(name)).write.parquet(f"{scratch_dir}/{name}")
+    facts, lookup = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("facts", "lookup"))
+    keyed = lookup.withColumnRenamed("id", "key")
+    for found in (joins.join_lookup(facts, keyed, (facts["id"], keyed["key"])),
+                  joins.enrich_left(facts, lookup, "id", "id", ["lookup"], hot_key_rows=100)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+        assert all(r.facts == r.lookup for r in found.collect())

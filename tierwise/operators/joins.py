@@ -41,8 +41,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT, max_bytes
     ``max_bytes`` bytes of data.
 
     One partially aggregated pass measures both, so only two numbers reach
-    the driver.  A larger side is left to the planner, which shuffles it (and
-    adaptive execution may still broadcast it once the runtime size is known).
+    the driver.  A larger side is left to the planner, which may still broadcast
+    it if its files are small (see :func:`shuffled`).
     """
     probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_data_bytes(df)).alias("b")).first()
     if probe.n <= max_rows and (probe.b or 0) <= max_bytes:
@@ -50,6 +50,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT, max_bytes
     return df
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Have a lookup beyond the broadcast bound shuffled, each task hashing its part of it.
+
+    Left to itself, Spark judges by the size of the files.  Those of regular keys are so
+    small that it would ship millions of rows to every task."""
+    return lookup.hint("shuffle_hash")
+
+
 FREQUENT_SHARE = 0.005
 """Share of all rows from which :func:`join_lookup` spreads the rows of one key."""
 
@@ -77,7 +85,7 @@ def join_lookup(
     part = F.pmod(F.xxhash64(*(spread_by or df.columns)), F.lit(SPREAD)).cast("int")
     parts = F.when(right_key.isin(frequent), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
     left = df.withColumn("_tw_part", F.when(left_key.isNull() | left_key.isin(frequent), part).otherwise(0))
-    right = lookup.withColumn("_tw_of_part", F.explode(parts))
+    right = shuffled(lookup.withColumn("_tw_of_part", F.explode(parts)))
     same = (left_key == right_key) & (F.col("_tw_part") == F.col("_tw_of_part"))
     return left.join(right, same, "left").drop("_tw_part", "_tw_of_part")
 
@@ -124,6 +132,7 @@ def enrich_left(
             split = _split_hot_keys(df, right, left_on, alias, fold_keys, hot_key_rows)
             if split is not None:
                 return split
+            right = shuffled(right)
     cond = _key(df[left_on], fold_keys) == _key(right[alias], fold_keys)
     return df.join(right, cond, "left").drop(alias)
 
@@ -140,7 +149,7 @@ def _split_hot_keys(df, right, left_on, alias, fold_keys, limit) -> DataFrame |
     left_cold = df.join(hot, lkey == F.col(hk), "left_anti")
     right_hot = right.join(hot, rkey == F.col(hk), "left_semi")
     right_cold = right.join(hot, rkey == F.col(hk), "left_anti")
-    cold = left_cold.join(right_cold, _key(left_cold[left_on], fold_keys) == _key(right_cold[alias], fold_keys), "left")
+    cold = left_cold.join(shuffled(right_cold), _key(left_cold[left_on], fold_keys) == _key(right_cold[alias], fold_keys), "left")
     # Every hot key has lookup rows, so the inner join loses no left row.
     warm = bounded_broadcast(left_hot)
     hot_rows = right_hot.join(warm, _key(right_hot[alias], fold_keys) == _key(warm[left_on], fold_keys), "inner")
