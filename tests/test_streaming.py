@@ -95,6 +95,23 @@ def test_dedup_and_daily_totals_across_restart(spark, scratch_dir):
     assert [(r.order_date, r.lines, r.sales_amount) for r in totals] == [(dt.date(2020, 1, 1), 6, 10 + 10 + 10 + 14)]
 
 
+def test_seen_lines_are_remembered_in_the_stored_table(spark, scratch_dir, monkeypatch):
+    a = ("SO1", "P", 1, 20200101, 20200102, 20200103, 10, 1, 10)
+    # A hash passes over NULL, so these two different lines have the same one.
+    b = ("SO2", None, None, 20200101, None, None, None, None, None)
+    c = ("SO2", None, None, None, 20200101, None, None, None, None)
+    for way in ("sent to every task", "shuffled"):
+        if way == "shuffled":
+            monkeypatch.setattr(jobs, "bounded_broadcast", lambda hashes: hashes)
+        landing, out, ckpt = (f"{scratch_dir}/{way}/{name}" for name in ("landing", "out", "ckpt"))
+        for rows in ([a, b, a], [c, a, c], [b, c, a]):
+            sales_rows(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+            query = jobs.start_dedup_sales(sales_stream(spark, landing), out, ckpt, available_now=True)
+            run(query)
+            assert not query.lastProgress["stateOperators"]
+        assert sorted_rows(jobs.read_dedup_sales(spark, out).collect()) == sorted([a, b, c], key=repr)
+
+
 def test_incremental_silver_equals_full_load(spark, scratch_dir, odd):
     from tierwise.plans.layers import Layers
 

@@ -10,6 +10,8 @@ resumes where it stopped.  ``read_*`` functions return the current result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators.aggregates import total
 from tierwise.operators.cleanse import audit_stamp
+from tierwise.operators.joins import bounded_broadcast, shuffled
 from tierwise.operators.windows import latest_per_key
 from tierwise.params import ERROR_BUDGET, LOADED_AT
 from tierwise.plans.silver import clean_customers, clean_sales_columns, customer_preference
 from tierwise.schemas import BRONZE, SILVER
-from tierwise.sources import extracts, storage
+from tierwise.sources import extracts
 from tierwise.sources.warehouse import Warehouse
 from tierwise.streaming.sinks import committed_batches, read_batches, read_latest_batch, write_attempt
 
@@ -134,7 +137,7 @@ def read_daily_sales(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_dedup_sales(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet_sink(spark, out, BRONZE[SALES])
+    return Warehouse(spark, out).read("bronze", SALES, BRONZE[SALES])
 
 
 def read_incremental_silver_sales(wh: Warehouse) -> DataFrame:
@@ -143,19 +146,54 @@ def read_incremental_silver_sales(wh: Warehouse) -> DataFrame:
 
 # De-duplication.
 
+LINE_HASH = "line_hash"
+HASHED_LINES = T.StructType(BRONZE[SALES].fields + [T.StructField(LINE_HASH, T.LongType())])
+
+
+def _sent(hashes: DataFrame) -> DataFrame:
+    """Have a join send hashes to every task, or each task its part where they are too many."""
+    shipped = bounded_broadcast(hashes)
+    return shuffled(hashes) if shipped is hashes else shipped
+
+
+@contextmanager
+def new_lines(lines: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
+    """Distinct sales lines of ``lines`` that equal none of ``stored`` (NULL equal to NULL).
+
+    ``stored`` has the hash of each line beside it, and so has the result.  Lines whose hash
+    occurs once are new; only the others are compared as a whole."""
+    hashed = lines.select(*SALES_COLUMNS, F.xxhash64(*SALES_COLUMNS).alias(LINE_HASH))
+    hashes = hashed.groupBy(LINE_HASH).agg((F.count(F.lit(1)) > 1).alias("repeated")).persist()
+    arrived = _sent(hashes.select(LINE_HASH))
+    again = hashes.where("repeated").select(LINE_HASH).union(
+        stored.select(LINE_HASH).join(arrived, LINE_HASH, "left_semi")).persist()
+    compared = _sent(again)
+    known = stored.join(compared, LINE_HASH, "left_semi").withColumn("known", F.lit(True))
+    repeated = (
+        hashed.join(compared, LINE_HASH, "left_semi").withColumn("known", F.lit(False)).unionByName(known)
+        .groupBy(*HASHED_LINES.names).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known"))
+    try:
+        yield hashed.join(compared, LINE_HASH, "left_anti").unionByName(repeated)
+    finally:
+        again.unpersist()
+        hashes.unpersist()
+
+
 def start_dedup_sales(sales: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Drop sales lines equal in all nine columns (NULL equal to NULL) to an
-    earlier line.  Seen lines are kept in the state store; the file sink
-    commits each batch exactly once."""
-    distinct = sales.dropDuplicates(list(SALES_COLUMNS))
-    return _writer(distinct, checkpoint, available_now).format("parquet").outputMode("append").start(out)
+    earlier line.
 
+    The stored lines are themselves the memory of what was seen, so no task
+    keeps them between micro-batches.  Each micro-batch is read several times
+    and stored exactly once."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        wh = Warehouse(batch.sparkSession, out)
+        stored = wh.read("bronze", SALES, HASHED_LINES)
+        with new_lines(batch, stored) as new:
+            append_batch(wh, "distinct_sales", batch_id, {("bronze", SALES): new})
 
-def read_parquet_sink(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """Rows committed by a streaming file sink (its log skips uncommitted files)."""
-    if not storage.exists(spark, f"{out}/_spark_metadata"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out)
+    return _writer(sales, checkpoint, available_now).foreachBatch(load).start()
 
 
 # Incremental silver sales.
